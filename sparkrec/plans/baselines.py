@@ -11,8 +11,8 @@ from sparkrec.functions.hashing import duckdb_hash_uniform as hu
 from sparkrec.functions.hashing import hash_uniform
 from sparkrec.operators import baseline
 from sparkrec.operators.split import split_kfold, split_rows
-from sparkrec.plans.common import CURRENT_RATINGS_SQL, ratings_R, with_ctes
-from sparkrec.plans.splits import FOLDS_SQL, SEED, SPLIT_SQL
+from sparkrec.plans.common import CURRENT_RATINGS_CTE, ratings_R, with_ctes
+from sparkrec.plans.splits import FOLDS_CTE, SEED, SPLIT_CTE
 
 # Nested sample sizes for the learning curve, smallest first.
 SIZE_FRACTIONS = [0.001, 0.01, 0.1, 1.0]
@@ -29,7 +29,7 @@ def user_biases(spark: SparkSession, base_dir: str) -> DataFrame:
     return baseline.biases(train, "user_id", mu, "user_mean").select("user_id", "n_ratings", "user_mean", "bias")
 
 
-TRAIN_SQL = """
+TRAIN_CTE = """
 TRAIN AS (SELECT * FROM S WHERE part = 'train'),
 TEST AS (SELECT * FROM S WHERE part = 'test'),
 MU AS (SELECT avg(rating) AS mu FROM TRAIN),
@@ -38,7 +38,7 @@ BU AS (SELECT user_id, count(*)::BIGINT AS n_ratings, avg(rating) AS user_mean,
 BI AS (SELECT movie_id, count(*)::BIGINT AS n_ratings, avg(rating) AS movie_mean,
               avg(rating) - (SELECT mu FROM MU) AS bias FROM TRAIN GROUP BY movie_id)"""
 
-USER_BIASES_SQL = with_ctes(CURRENT_RATINGS_SQL, SPLIT_SQL, TRAIN_SQL) + "SELECT user_id, n_ratings, user_mean, bias FROM BU"
+USER_BIASES_SQL = with_ctes(CURRENT_RATINGS_CTE, SPLIT_CTE, TRAIN_CTE) + "SELECT user_id, n_ratings, user_mean, bias FROM BU"
 
 
 def movie_biases(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def movie_biases(spark: SparkSession, base_dir: str) -> DataFrame:
     return baseline.biases(train, "movie_id", mu, "movie_mean").select("movie_id", "n_ratings", "movie_mean", "bias")
 
 
-MOVIE_BIASES_SQL = with_ctes(CURRENT_RATINGS_SQL, SPLIT_SQL, TRAIN_SQL) + "SELECT movie_id, n_ratings, movie_mean, bias FROM BI"
+MOVIE_BIASES_SQL = with_ctes(CURRENT_RATINGS_CTE, SPLIT_CTE, TRAIN_CTE) + "SELECT movie_id, n_ratings, movie_mean, bias FROM BI"
 
 
 def baseline_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,12 +61,12 @@ def baseline_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-PRED_SQL = """
+PRED_CTE = """
 PRED AS (SELECT S.user_id, S.movie_id, S.rating, S.part,
                 (SELECT mu FROM MU) + coalesce(BU.bias, 0) + coalesce(BI.bias, 0) AS prediction
          FROM S LEFT JOIN BU USING (user_id) LEFT JOIN BI USING (movie_id))"""
 
-BASELINE_PREDICTIONS_SQL = with_ctes(CURRENT_RATINGS_SQL, SPLIT_SQL, TRAIN_SQL, PRED_SQL) + """
+BASELINE_PREDICTIONS_SQL = with_ctes(CURRENT_RATINGS_CTE, SPLIT_CTE, TRAIN_CTE, PRED_CTE) + """
 SELECT user_id, movie_id, rating, prediction FROM PRED WHERE part = 'test'
 """
 
@@ -103,7 +103,7 @@ def baseline_vs_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     return model_rows("mean").unionByName(model_rows("baseline"))
 
 
-BASELINE_VS_MEAN_SQL = with_ctes(CURRENT_RATINGS_SQL, SPLIT_SQL, TRAIN_SQL, PRED_SQL, """
+BASELINE_VS_MEAN_SQL = with_ctes(CURRENT_RATINGS_CTE, SPLIT_CTE, TRAIN_CTE, PRED_CTE, """
 E AS (SELECT part, count(*)::BIGINT AS n,
              avg((prediction - rating) * (prediction - rating)) AS mse_b, avg(abs(prediction - rating)) AS mae_b,
              avg(((SELECT mu FROM MU) - rating) * ((SELECT mu FROM MU) - rating)) AS mse_m,
@@ -133,7 +133,7 @@ def rmse_mean_imputed(spark: SparkSession, base_dir: str) -> DataFrame:
     return agg.select(n_cells.alias("n_cells"), F.sqrt(F.col("sse") / n_cells.cast("double")).alias("rmse"))
 
 
-RMSE_MEAN_IMPUTED_SQL = with_ctes(CURRENT_RATINGS_SQL) + """
+RMSE_MEAN_IMPUTED_SQL = with_ctes(CURRENT_RATINGS_CTE) + """
 SELECT (count(DISTINCT user_id) * count(DISTINCT movie_id))::BIGINT AS n_cells,
        sqrt(sum((rating - (SELECT avg(rating) FROM R)) * (rating - (SELECT avg(rating) FROM R)))
             / (count(DISTINCT user_id) * count(DISTINCT movie_id))::DOUBLE) AS rmse
@@ -158,7 +158,7 @@ def baseline_spread(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.range(1).select(spread.alias("spread"))
 
 
-BASELINE_SPREAD_SQL = with_ctes(CURRENT_RATINGS_SQL, """
+BASELINE_SPREAD_SQL = with_ctes(CURRENT_RATINGS_CTE, """
 MU AS (SELECT avg(rating) AS mu FROM R)""", """
 BU AS (SELECT avg(rating) - (SELECT mu FROM MU) AS b FROM R GROUP BY user_id)""", """
 BI AS (SELECT avg(rating) - (SELECT mu FROM MU) AS b FROM R GROUP BY movie_id)""") + """
@@ -194,7 +194,7 @@ def baseline_cross_validation(spark: SparkSession, base_dir: str, k: int = 2) ->
     return fold_summary(per_fold, ["rmse", "mae"])
 
 
-BASELINE_CROSS_VALIDATION_SQL = with_ctes(CURRENT_RATINGS_SQL, FOLDS_SQL, """
+BASELINE_CROSS_VALIDATION_SQL = with_ctes(CURRENT_RATINGS_CTE, FOLDS_CTE, """
 P AS (
   SELECT t.fold, t.rating,
          m.mu + coalesce(bu.b, 0) + coalesce(bi.b, 0) AS prediction
@@ -272,7 +272,7 @@ def baseline_across_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.withColumn("rmse_gain_pct", F.lit(100.0) * (F.lit(1.0) - F.col("rmse") / first_rmse))
 
 
-BASELINE_ACROSS_SIZES_SQL = with_ctes(CURRENT_RATINGS_SQL, f"""
+BASELINE_ACROSS_SIZES_SQL = with_ctes(CURRENT_RATINGS_CTE, f"""
 FR AS (SELECT * FROM (VALUES (0.001::DOUBLE), (0.01::DOUBLE), (0.1::DOUBLE), (1.0::DOUBLE)) t(fraction))""", f"""
 T AS (SELECT FR.fraction, R.user_id, R.movie_id, R.rating,
              CASE WHEN {hu(SEED, 'split', 'user_id', 'movie_id')} < 0.8 THEN 'train' ELSE 'test' END AS part

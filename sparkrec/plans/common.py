@@ -46,7 +46,7 @@ def with_title(df: DataFrame, catalogue: DataFrame, how: str = "left") -> DataFr
 
 
 # Current ratings: valid events once each, then the latest per pair.
-CURRENT_RATINGS_SQL = """
+CURRENT_RATINGS_CTE = """
 valid_events AS (
   SELECT DISTINCT user_id, movie_id, rating, ts, received_at
   FROM movie_ratings
@@ -64,7 +64,7 @@ R AS (
 )"""
 
 # Joke cells: the mean of each (user, joke) cell's distinct non-null ratings.
-JOKE_CELLS_SQL = """
+JOKE_CELLS_CTE = """
 J AS (
   SELECT user_key, joke_key, avg(rating) AS rating
   FROM (SELECT DISTINCT user_key, joke_key, rating FROM joke_ratings WHERE rating IS NOT NULL)
@@ -78,8 +78,8 @@ def with_ctes(*blocks: str) -> str:
 
 
 __all__ = [
-    "CURRENT_RATINGS_SQL",
-    "JOKE_CELLS_SQL",
+    "CURRENT_RATINGS_CTE",
+    "JOKE_CELLS_CTE",
     "current_R",
     "joke_J",
     "load",

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from sparkrec.operators import profile
 from sparkrec.operators.reshape import normalize_center, normalize_zscore
 from sparkrec.plans.common import (
-    CURRENT_RATINGS_SQL,
-    JOKE_CELLS_SQL,
+    CURRENT_RATINGS_CTE,
+    JOKE_CELLS_CTE,
     current_R,
     joke_J,
     load,
@@ -64,7 +64,7 @@ def rating_density(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.matrix_density(ratings_R(spark, base_dir), "user_id", "movie_id")
 
 
-RATING_DENSITY_SQL = with_ctes(CURRENT_RATINGS_SQL) + """
+RATING_DENSITY_SQL = with_ctes(CURRENT_RATINGS_CTE) + """
 SELECT count(*)::BIGINT AS n_ratings,
        count(DISTINCT user_id)::BIGINT AS n_users,
        count(DISTINCT movie_id)::BIGINT AS n_movies,
@@ -109,7 +109,7 @@ def user_liked_movies(spark: SparkSession, base_dir: str, user_id: int | None =
     )
 
 
-USER_LIKED_MOVIES_SQL = with_ctes(CURRENT_RATINGS_SQL) + """,
+USER_LIKED_MOVIES_SQL = with_ctes(CURRENT_RATINGS_CTE) + """,
 chosen AS (SELECT user_id FROM R GROUP BY user_id ORDER BY count(*) DESC, user_id ASC LIMIT 1)
 SELECT R.user_id, R.movie_id, m.title, R.rating
 FROM R JOIN chosen USING (user_id) JOIN movies m ON m.movie_id = R.movie_id
@@ -125,7 +125,7 @@ def ratings_with_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-RATINGS_WITH_TITLES_SQL = with_ctes(CURRENT_RATINGS_SQL) + """
+RATINGS_WITH_TITLES_SQL = with_ctes(CURRENT_RATINGS_CTE) + """
 SELECT R.user_id, R.movie_id, R.rating, m.title, m.genres
 FROM R JOIN movies m ON m.movie_id = R.movie_id
 """
@@ -140,7 +140,7 @@ def popular_movies(spark: SparkSession, base_dir: str, more_than: int = 100) ->
     )
 
 
-POPULAR_MOVIES_SQL = with_ctes(CURRENT_RATINGS_SQL) + """
+POPULAR_MOVIES_SQL = with_ctes(CURRENT_RATINGS_CTE) + """
 SELECT user_id, movie_id, rating FROM R
 WHERE movie_id IN (SELECT movie_id FROM R GROUP BY movie_id HAVING count(*) > 100)
 """
@@ -151,7 +151,7 @@ def movie_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.item_rating_stats(ratings_R(spark, base_dir), "movie_id")
 
 
-MOVIE_RATING_STATS_SQL = with_ctes(CURRENT_RATINGS_SQL) + """
+MOVIE_RATING_STATS_SQL = with_ctes(CURRENT_RATINGS_CTE) + """
 SELECT movie_id, count(*)::BIGINT AS n_ratings, avg(rating) AS mean_rating FROM R GROUP BY movie_id
 """
 
@@ -173,7 +173,7 @@ def title_rating_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-TITLE_RATING_STATS_SQL = with_ctes(CURRENT_RATINGS_SQL) + """
+TITLE_RATING_STATS_SQL = with_ctes(CURRENT_RATINGS_CTE) + """
 SELECT m.title, count(DISTINCT R.movie_id)::BIGINT AS n_movies, count(*)::BIGINT AS n_ratings,
        avg(R.rating) AS mean_rating
 FROM R JOIN movies m ON m.movie_id = R.movie_id
@@ -190,7 +190,7 @@ def most_rated_movies(spark: SparkSession, base_dir: str, n: int = 5) -> DataFra
     )
 
 
-MOST_RATED_MOVIES_SQL = with_ctes(CURRENT_RATINGS_SQL) + """,
+MOST_RATED_MOVIES_SQL = with_ctes(CURRENT_RATINGS_CTE) + """,
 counts AS (SELECT movie_id, count(*)::BIGINT AS n_ratings FROM R GROUP BY movie_id),
 ranked AS (SELECT *, row_number() OVER (ORDER BY n_ratings DESC, movie_id ASC) AS rank FROM counts)
 SELECT rank::INTEGER AS rank, r.movie_id, m.title, r.n_ratings
@@ -204,7 +204,7 @@ def rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.describe_numeric(ratings_R(spark, base_dir), "rating")
 
 
-RATING_SUMMARY_SQL = with_ctes(CURRENT_RATINGS_SQL) + """
+RATING_SUMMARY_SQL = with_ctes(CURRENT_RATINGS_CTE) + """
 SELECT count(rating)::BIGINT AS n, avg(rating) AS mean, stddev_samp(rating) AS stddev,
        min(rating)::DOUBLE AS min, quantile_cont(rating, 0.25) AS q1, quantile_cont(rating, 0.5) AS median,
        quantile_cont(rating, 0.75) AS q3, max(rating)::DOUBLE AS max
@@ -218,7 +218,7 @@ def hist_movie_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.histogram(spark, stats, "mean_rating", 100)
 
 
-HIST_MOVIE_MEAN_SQL = with_ctes(CURRENT_RATINGS_SQL, """
+HIST_MOVIE_MEAN_SQL = with_ctes(CURRENT_RATINGS_CTE, """
 vals AS (SELECT avg(rating) AS v FROM R GROUP BY movie_id)""") + "," + histogram_sql("vals", "v", 100)
 
 
@@ -228,7 +228,7 @@ def hist_movie_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.histogram(spark, stats, "n_ratings", 50)
 
 
-HIST_MOVIE_COUNT_SQL = with_ctes(CURRENT_RATINGS_SQL, """
+HIST_MOVIE_COUNT_SQL = with_ctes(CURRENT_RATINGS_CTE, """
 vals AS (SELECT count(*) AS v FROM R GROUP BY movie_id)""") + "," + histogram_sql("vals", "v", 50)
 
 
@@ -238,7 +238,7 @@ def rating_vs_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.joint_bins(stats, "mean_rating", "n_ratings", 10, "mean_bin", "count_bin")
 
 
-RATING_VS_POPULARITY_SQL = with_ctes(CURRENT_RATINGS_SQL, """
+RATING_VS_POPULARITY_SQL = with_ctes(CURRENT_RATINGS_CTE, """
 stats AS (SELECT movie_id, avg(rating) AS m, count(*)::DOUBLE AS c FROM R GROUP BY movie_id)""", """
 b AS (SELECT min(m) AS mlo, max(m) AS mhi, min(c) AS clo, max(c) AS chi FROM stats)""") + """
 SELECT (CASE WHEN b.mhi = b.mlo THEN 0 ELSE least(floor((m - b.mlo) * 10 / (b.mhi - b.mlo)), 9) END)::INTEGER AS mean_bin,
@@ -253,7 +253,7 @@ def rating_marginal_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.marginal_totals(ratings_R(spark, base_dir), "user_id", "movie_id")
 
 
-RATING_MARGINAL_TOTALS_SQL = with_ctes(CURRENT_RATINGS_SQL) + """
+RATING_MARGINAL_TOTALS_SQL = with_ctes(CURRENT_RATINGS_CTE) + """
 SELECT 'user' AS axis, user_id AS id, sum(rating) AS rating_sum, count(*)::BIGINT AS n_ratings FROM R GROUP BY user_id
 UNION ALL
 SELECT 'movie' AS axis, movie_id AS id, sum(rating) AS rating_sum, count(*)::BIGINT AS n_ratings FROM R GROUP BY movie_id
@@ -269,7 +269,7 @@ def user_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.count_summary(counts, "n")
 
 
-USER_ACTIVITY_SUMMARY_SQL = with_ctes(JOKE_CELLS_SQL, """
+USER_ACTIVITY_SUMMARY_SQL = with_ctes(JOKE_CELLS_CTE, """
 counts AS (SELECT user_key, count(*)::DOUBLE AS n FROM J GROUP BY user_key)""") + """
 SELECT count(*)::BIGINT AS n_users, min(n) AS min, quantile_cont(n, 0.25) AS q1, quantile_cont(n, 0.5) AS median,
        avg(n) AS mean, quantile_cont(n, 0.75) AS q3, max(n) AS max
@@ -282,7 +282,7 @@ def hist_joke_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.histogram(spark, joke_J(spark, base_dir), "rating", 100)
 
 
-HIST_JOKE_RATINGS_SQL = with_ctes(JOKE_CELLS_SQL) + "," + histogram_sql("J", "rating", 100)
+HIST_JOKE_RATINGS_SQL = with_ctes(JOKE_CELLS_CTE) + "," + histogram_sql("J", "rating", 100)
 
 
 def hist_joke_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -296,7 +296,7 @@ def hist_joke_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _hist_normalized_sql() -> str:
-    head = with_ctes(JOKE_CELLS_SQL, """
+    head = with_ctes(JOKE_CELLS_CTE, """
 stats AS (SELECT user_key, avg(rating) AS m, stddev_samp(rating) AS sd FROM J GROUP BY user_key)""", """
 centred AS (SELECT J.rating - s.m AS v FROM J JOIN stats s USING (user_key))""", """
 zscored AS (SELECT (J.rating - s.m) / (CASE WHEN s.sd IS NULL OR isnan(s.sd) OR s.sd <= 1e-9 THEN 1.0 ELSE s.sd END) AS v
@@ -319,7 +319,7 @@ def hist_joke_user_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.histogram(spark, counts, "n", 50)
 
 
-HIST_JOKE_USER_COUNT_SQL = with_ctes(JOKE_CELLS_SQL, """
+HIST_JOKE_USER_COUNT_SQL = with_ctes(JOKE_CELLS_CTE, """
 vals AS (SELECT count(*) AS v FROM J GROUP BY user_key)""") + "," + histogram_sql("vals", "v", 50)
 
 
@@ -332,7 +332,7 @@ def best_rated_joke(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-BEST_RATED_JOKE_SQL = with_ctes(JOKE_CELLS_SQL, """
+BEST_RATED_JOKE_SQL = with_ctes(JOKE_CELLS_CTE, """
 stats AS (SELECT joke_key, avg(rating) AS mean_rating, count(*)::BIGINT AS n_ratings FROM J GROUP BY joke_key)""", """
 best AS (SELECT * FROM stats ORDER BY mean_rating DESC, joke_key ASC LIMIT 1)""") + """
 SELECT b.joke_key, b.mean_rating, b.n_ratings, j.joke_text FROM best b LEFT JOIN jokes j USING (joke_key)

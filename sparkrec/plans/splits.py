@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkrec.functions.hashing import duckdb_hash_uniform as hu
 from sparkrec.operators import reshape, split
-from sparkrec.plans.common import CURRENT_RATINGS_SQL, JOKE_CELLS_SQL, joke_J, load, ratings_R, with_ctes
+from sparkrec.plans.common import CURRENT_RATINGS_CTE, JOKE_CELLS_CTE, joke_J, load, ratings_R, with_ctes
 
 SEED = 123
 ACTIVE_MORE_THAN = 50
@@ -21,7 +21,7 @@ def joke_rating_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     return joke_J(spark, base_dir)
 
 
-JOKE_RATING_CELLS_SQL = with_ctes(JOKE_CELLS_SQL) + "SELECT user_key, joke_key, rating FROM J"
+JOKE_RATING_CELLS_SQL = with_ctes(JOKE_CELLS_CTE) + "SELECT user_key, joke_key, rating FROM J"
 
 
 def joke_matrix_cells(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def joke_matrix_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     return reshape.unpivot_long(wide, "user_key", "joke_key").select("user_key", "joke_key", "rating")
 
 
-JOKE_MATRIX_CELLS_SQL = with_ctes(JOKE_CELLS_SQL) + """
+JOKE_MATRIX_CELLS_SQL = with_ctes(JOKE_CELLS_CTE) + """
 SELECT u.user_key, jk.joke_key, c.rating
 FROM (SELECT DISTINCT user_key FROM J) u CROSS JOIN jokes jk
 LEFT JOIN J c ON c.user_key = u.user_key AND c.joke_key = jk.joke_key
@@ -51,7 +51,7 @@ def joke_ratings_centered(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-JOKE_RATINGS_CENTERED_SQL = with_ctes(JOKE_CELLS_SQL) + """
+JOKE_RATINGS_CENTERED_SQL = with_ctes(JOKE_CELLS_CTE) + """
 SELECT user_key, joke_key, rating, avg(rating) OVER (PARTITION BY user_key) AS user_mean,
        rating - avg(rating) OVER (PARTITION BY user_key) AS value
 FROM J
@@ -65,7 +65,7 @@ def joke_ratings_zscore(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-JOKE_RATINGS_ZSCORE_SQL = with_ctes(JOKE_CELLS_SQL, """
+JOKE_RATINGS_ZSCORE_SQL = with_ctes(JOKE_CELLS_CTE, """
 s AS (SELECT user_key, avg(rating) AS m, stddev_samp(rating) AS sd FROM J GROUP BY user_key)""", """
 t AS (SELECT J.*, s.m AS user_mean,
              CASE WHEN s.sd IS NULL OR isnan(s.sd) OR s.sd <= 1e-9 THEN 1.0 ELSE s.sd END AS user_sd
@@ -81,10 +81,10 @@ def active_joke_users(spark: SparkSession, base_dir: str, more_than: int = ACTIV
     )
 
 
-ACTIVE_USERS_SQL = f"""
+ACTIVE_USERS_CTE = f"""
 A AS (SELECT * FROM J WHERE user_key IN (SELECT user_key FROM J GROUP BY user_key HAVING count(*) > {ACTIVE_MORE_THAN}))"""
 
-ACTIVE_JOKE_USERS_SQL = with_ctes(JOKE_CELLS_SQL, ACTIVE_USERS_SQL) + "SELECT user_key, joke_key, rating FROM A"
+ACTIVE_JOKE_USERS_SQL = with_ctes(JOKE_CELLS_CTE, ACTIVE_USERS_CTE) + "SELECT user_key, joke_key, rating FROM A"
 
 
 def joke_masked_cells(spark: SparkSession, base_dir: str, p: float = 0.15, seed: int = 111) -> DataFrame:
@@ -92,7 +92,7 @@ def joke_masked_cells(spark: SparkSession, base_dir: str, p: float = 0.15, seed:
     return reshape.mask_cells(joke_J(spark, base_dir), "user_key", "joke_key", p, seed)
 
 
-JOKE_MASKED_CELLS_SQL = with_ctes(JOKE_CELLS_SQL) + f"""
+JOKE_MASKED_CELLS_SQL = with_ctes(JOKE_CELLS_CTE) + f"""
 SELECT user_key, joke_key, {hu(111, 'mask', 'user_key', 'joke_key')} < 0.15 AS masked,
        CASE WHEN {hu(111, 'mask', 'user_key', 'joke_key')} < 0.15 THEN NULL ELSE rating END AS rating,
        rating AS original
@@ -108,12 +108,12 @@ def movie_rating_split(spark: SparkSession, base_dir: str, train: float = 0.8, s
     return split.split_rows(ratings_R(spark, base_dir), "user_id", "movie_id", train, seed)
 
 
-SPLIT_SQL = f"""
+SPLIT_CTE = f"""
 S AS (SELECT user_id, movie_id, rating,
              CASE WHEN {hu(SEED, 'split', 'user_id', 'movie_id')} < 0.8 THEN 'train' ELSE 'test' END AS part
       FROM R)"""
 
-MOVIE_RATING_SPLIT_SQL = with_ctes(CURRENT_RATINGS_SQL, SPLIT_SQL) + "SELECT user_id, movie_id, rating, part FROM S"
+MOVIE_RATING_SPLIT_SQL = with_ctes(CURRENT_RATINGS_CTE, SPLIT_CTE) + "SELECT user_id, movie_id, rating, part FROM S"
 
 
 def movie_rating_folds(spark: SparkSession, base_dir: str, k: int = 2, seed: int = SEED) -> DataFrame:
@@ -121,11 +121,11 @@ def movie_rating_folds(spark: SparkSession, base_dir: str, k: int = 2, seed: int
     return split.split_kfold(ratings_R(spark, base_dir), "user_id", "movie_id", k, seed)
 
 
-FOLDS_SQL = f"""
+FOLDS_CTE = f"""
 FOLDS AS (SELECT user_id, movie_id, rating, floor({hu(SEED, 'fold', 'user_id', 'movie_id')} * 2)::INTEGER AS fold
           FROM R)"""
 
-MOVIE_RATING_FOLDS_SQL = with_ctes(CURRENT_RATINGS_SQL, FOLDS_SQL) + "SELECT user_id, movie_id, rating, fold FROM FOLDS"
+MOVIE_RATING_FOLDS_SQL = with_ctes(CURRENT_RATINGS_CTE, FOLDS_CTE) + "SELECT user_id, movie_id, rating, fold FROM FOLDS"
 
 
 # ---------------------------------------------------------------- joke user splits
@@ -143,12 +143,12 @@ def joke_user_split(
     return split.split_users(users, "user_key", train, seed, exact)
 
 
-USER_SPLIT_SQL = f"""
+USER_SPLIT_CTE = f"""
 US AS (SELECT DISTINCT user_key,
               CASE WHEN {hu(SEED, 'split', 'user_key')} >= 0.8 THEN 'test' ELSE 'train' END AS part
        FROM A)"""
 
-JOKE_USER_SPLIT_SQL = with_ctes(JOKE_CELLS_SQL, ACTIVE_USERS_SQL, USER_SPLIT_SQL) + "SELECT user_key, part FROM US"
+JOKE_USER_SPLIT_SQL = with_ctes(JOKE_CELLS_CTE, ACTIVE_USERS_CTE, USER_SPLIT_CTE) + "SELECT user_key, part FROM US"
 
 
 def given_scheme(spark: SparkSession, base_dir: str, given: int = GIVEN, seed: int = SEED) -> DataFrame:
@@ -165,7 +165,7 @@ def joke_given_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return given_scheme(spark, base_dir)
 
 
-SCHEME_SQL = f"""
+SCHEME_CTE = f"""
 TU AS (SELECT A.*, US.part FROM A JOIN US USING (user_key)),
 TT AS (SELECT user_key, joke_key, rating,
               row_number() OVER (PARTITION BY user_key ORDER BY {hu(SEED, 'given', 'user_key', 'joke_key')}, joke_key) AS pos,
@@ -178,7 +178,7 @@ SCHEME AS (
   FROM TT WHERE n_user > {GIVEN}
 )"""
 
-SCHEME_CTES = (JOKE_CELLS_SQL, ACTIVE_USERS_SQL, USER_SPLIT_SQL, SCHEME_SQL)
+SCHEME_CTE_BLOCKS = (JOKE_CELLS_CTE, ACTIVE_USERS_CTE, USER_SPLIT_CTE, SCHEME_CTE)
 
-JOKE_GIVEN_SPLIT_SQL = with_ctes(*SCHEME_CTES) + "SELECT user_key, joke_key, rating, part FROM SCHEME"
+JOKE_GIVEN_SPLIT_SQL = with_ctes(*SCHEME_CTE_BLOCKS) + "SELECT user_key, joke_key, rating, part FROM SCHEME"
 
