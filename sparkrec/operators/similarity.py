@@ -92,3 +92,55 @@ def top_k_smallest(scored: DataFrame, group: str, score: str, tie: str, k: int,
 
 def pearson(prefix: str = "") -> Column:
     return pearson_from_sums(prefix)
+
+
+def exact_pair_moments(ratings: DataFrame, pairs: DataFrame, user: str, item: str,
+                       value: str = "rating") -> DataFrame:
+    """Exact moment sums for a given list of item pairs (a, b).
+
+    Each pair is driven from its item with fewer ratings (``pairs`` carries
+    ``n_a`` and ``n_b``): that item's raters are looked up in the other
+    item's ratings, so a pair with the hot item costs the other item's size.
+    """
+    small_first = pairs.select(
+        F.when(F.col("n_a") <= F.col("n_b"), F.col("a")).otherwise(F.col("b")).alias("s"),
+        F.when(F.col("n_a") <= F.col("n_b"), F.col("b")).otherwise(F.col("a")).alias("t"),
+        F.col("a"), F.col("b"),
+    )
+    xs = ratings.select(user, F.col(item).alias("s"), F.col(value).alias("vs"))
+    ys = ratings.select(user, F.col(item).alias("t"), F.col(value).alias("vt"))
+    joined = small_first.join(xs, "s").join(ys, [user, "t"])
+    x = F.when(F.col("s") == F.col("a"), F.col("vs")).otherwise(F.col("vt"))
+    y = F.when(F.col("s") == F.col("a"), F.col("vt")).otherwise(F.col("vs"))
+    return joined.groupBy("a", "b").agg(*moment_sums(x, y))
+
+
+def approx_pearson_neighbors(ratings: DataFrame, user: str, item: str, k: int, max_degree: int = 200,
+                             candidates: int = 30) -> DataFrame:
+    """item, neighbor, rank, corr, n_common: approximate top-k by Pearson, exact values.
+
+    Candidates come from pairs co-rated by raters with at most ``max_degree``
+    ratings, whose cost is linear in the data (each such rater adds at most
+    max_degree^2 / 2 pairs).  Each item keeps its ``candidates`` best pairs,
+    which are then re-scored exactly over all common raters.  A neighbour
+    whose correlation shows only through heavier raters can be missed.
+    """
+    degree = ratings.groupBy(user).agg(F.count(F.lit(1)).alias("deg"))
+    light = ratings.join(degree.where(F.col("deg") <= max_degree).select(user), user, "left_semi")
+    rough = all_pair_moments(light, user, item).withColumn("corr", pearson_from_sums()).where(
+        F.col("corr").isNotNull()
+    )
+    shortlist = top_k(mirrored(rough, ["corr"]), "item", "corr", "neighbor", candidates)
+    pairs = shortlist.select(
+        F.least("item", "neighbor").alias("a"), F.greatest("item", "neighbor").alias("b")
+    ).distinct()
+    sizes = ratings.groupBy(item).agg(F.count(F.lit(1)).alias("n"))
+    pairs = (
+        pairs.join(sizes.select(F.col(item).alias("a"), F.col("n").alias("n_a")), "a")
+        .join(sizes.select(F.col(item).alias("b"), F.col("n").alias("n_b")), "b")
+    )
+    exact = exact_pair_moments(ratings, pairs, user, item)
+    scored = exact.withColumn("corr", pearson_from_sums()).where(F.col("corr").isNotNull()).select(
+        "a", "b", "corr", F.col("n").cast("bigint").alias("n_common")
+    )
+    return top_k(mirrored(scored, ["corr", "n_common"]), "item", "corr", "neighbor", k)
