@@ -5,17 +5,16 @@ director and certificate, and each element of its genre and cast lists.
 The distance of two movies is the Euclidean distance of their 0/1 vectors,
 sqrt(|A| + |B| - 2|A and B|), computed from set sizes and shared counts only.
 
-Nearest neighbours are exact without scoring all pairs: a movie that shares
-no feature with a seed is at distance sqrt(|A| + |B|), so among those only
-the k + 1 movies with the smallest feature sets (ties by id) can make a top
-k.  Candidates are therefore the movies sharing a token with the seed plus
-that short list, whose size is fixed by k.
+Nearest neighbours are exact without scoring all pairs (see
+``nearest_by_features``): rare tokens pair movies through a join, frequent
+tokens only through the few best members of each frequent-token signature.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from sparkrec.operators.similarity import top_k_smallest
 
@@ -56,39 +55,96 @@ def feature_sizes(tokens: DataFrame, movies: DataFrame, key: str = "movie_id") -
 
 def nearest_by_features(
     tokens: DataFrame, sizes: DataFrame, seeds: DataFrame, k: int, key: str = "movie_id",
+    frequent_df: int = 100,
 ) -> DataFrame:
     """seed_id, neighbor_id, rank, distance: the k nearest other movies of each seed.
 
     ``seeds`` holds the seed ids in column ``key``; ``sizes`` lists every
-    candidate movie.  Shared counts come from a join on the token; movies
-    sharing nothing with a seed enter through the k + 1 smallest feature sets.
+    candidate movie with its feature count.  Exact, without scoring all pairs:
+
+    * Tokens held by at most ``frequent_df`` movies are rare: movies sharing
+      one with a seed are found by a join on the token (at most
+      frequent_df^2 pairs per token).
+    * The other tokens are frequent; a movie's set of them is its
+      signature.  For a seed with signature S, a movie b that shares no rare
+      token is at squared distance |A| + |B| - 2|S and sig(b)|, so within one
+      signature group only the k + 1 smallest (|B|, id) members can make the
+      list, and a group sharing nothing with S is covered by the k + 1
+      smallest movies overall.  Signature groups meet the seeds' signatures
+      through the frequent tokens they share.
     """
-    seed_tokens = tokens.join(seeds.select(key), key, "left_semi").select(
+    token_df = tokens.groupBy("field", "token").agg(F.count(F.lit(1)).alias("df"))
+    frequent = token_df.where(F.col("df") > frequent_df).select("field", "token")
+    rare = tokens.join(frequent, ["field", "token"], "left_anti")
+    freq = tokens.join(frequent, ["field", "token"], "left_semi").select(
+        key, F.concat_ws("\u0001", "field", "token").alias("ft")
+    )
+    signature = freq.groupBy(key).agg(F.array_sort(F.collect_list("ft")).alias("sig"))
+    movies = sizes.join(signature, key, "left").select(
+        key, "size", F.coalesce("sig", F.array().cast("array<string>")).alias("sig")
+    )
+    seed_rows = movies.join(seeds.select(key), key, "left_semi").select(
+        F.col(key).alias("seed_id"), F.col("size").alias("size_a"), F.col("sig").alias("sig_a")
+    )
+
+    # Candidates sharing a rare token with a seed.
+    seed_rare = rare.join(seeds.select(key), key, "left_semi").select(
         F.col(key).alias("seed_id"), "field", "token"
     )
-    shared = (
-        seed_tokens.join(tokens.select(F.col(key).alias("neighbor_id"), "field", "token"), ["field", "token"])
+    by_rare = (
+        seed_rare.join(rare.select(F.col(key).alias("neighbor_id"), "field", "token"), ["field", "token"])
         .where(F.col("seed_id") != F.col("neighbor_id"))
         .groupBy("seed_id", "neighbor_id")
-        .agg(F.count(F.lit(1)).alias("shared"))
+        .agg(F.count(F.lit(1)).alias("rare_shared"))
+    )
+
+    # Candidates through signatures: per seed signature S, the k + 1 best movies by
+    # (|B| - 2|S and sig(b)|, id), drawn from each overlapping group's k + 1 smallest
+    # members and from the k + 1 smallest movies overall.
+    group_top = (
+        movies.withColumn("pos", F.row_number().over(
+            Window.partitionBy("sig").orderBy(F.col("size").asc(), F.col(key).asc())))
+        .where(F.col("pos") <= k + 1)
+        .select(F.col(key).alias("neighbor_id"), F.col("size").alias("size_b"), F.col("sig").alias("sig_b"))
+    )
+    classes = seed_rows.select("sig_a").distinct()
+    groups = group_top.select("sig_b").distinct()
+    overlapping = (
+        classes.select("sig_a", F.explode("sig_a").alias("ft"))
+        .join(groups.select("sig_b", F.explode("sig_b").alias("ft")), "ft")
+        .select("sig_a", "sig_b").distinct()
     )
-    # The k + 1 smallest feature sets, as one bounded array from a scalar subquery.
+    from_groups = overlapping.join(group_top, "sig_b")
     smallest = (
-        sizes.orderBy(F.col("size").asc(), F.col(key).asc()).limit(k + 1)
-        .agg(F.collect_list(key).alias("ids")).select("ids").scalar()
+        movies.orderBy(F.col("size").asc(), F.col(key).asc()).limit(k + 1)
+        .agg(F.collect_list(F.struct(F.col(key).alias("neighbor_id"), F.col("size").alias("size_b"),
+                                     F.col("sig").alias("sig_b"))).alias("l"))
+        .select("l").scalar()
     )
-    fill = (
-        seeds.select(F.col(key).alias("seed_id"), F.explode(smallest).alias("neighbor_id"))
-        .where(F.col("seed_id") != F.col("neighbor_id"))
+    from_smallest = classes.select("sig_a", F.explode(smallest).alias("m")).select("sig_a", "m.*")
+    class_lists = (
+        from_groups.select("sig_a", "neighbor_id", "size_b", "sig_b")
+        .unionByName(from_smallest.select("sig_a", "neighbor_id", "size_b", "sig_b"))
+        .withColumn("score", F.col("size_b") - 2 * F.size(F.array_intersect("sig_a", "sig_b")))
+        .dropDuplicates(["sig_a", "neighbor_id"])
+        .withColumn("pos", F.row_number().over(
+            Window.partitionBy("sig_a").orderBy(F.col("score").asc(), F.col("neighbor_id").asc())))
+        .where(F.col("pos") <= k + 1)
+        .select("sig_a", "neighbor_id")
     )
-    candidates = fill.join(shared, ["seed_id", "neighbor_id"], "full").select(
-        "seed_id", "neighbor_id", F.coalesce("shared", F.lit(0)).alias("shared")
+    by_signature = seed_rows.join(class_lists, "sig_a").select("seed_id", "neighbor_id").where(
+        F.col("seed_id") != F.col("neighbor_id")
+    )
+
+    candidates = (
+        by_signature.join(by_rare, ["seed_id", "neighbor_id"], "full")
+        .select("seed_id", "neighbor_id", F.coalesce("rare_shared", F.lit(0)).alias("rare_shared"))
     )
-    a = sizes.select(F.col(key).alias("seed_id"), F.col("size").alias("size_a"))
-    b = sizes.select(F.col(key).alias("neighbor_id"), F.col("size").alias("size_b"))
+    b = movies.select(F.col(key).alias("neighbor_id"), F.col("size").alias("size_b"), F.col("sig").alias("sig_b"))
     scored = (
-        candidates.join(a, "seed_id")
+        candidates.join(seed_rows, "seed_id")
         .join(b, "neighbor_id")
+        .withColumn("shared", F.col("rare_shared") + F.size(F.array_intersect("sig_a", "sig_b")))
         .withColumn("d2", F.col("size_a") + F.col("size_b") - 2 * F.col("shared"))
         .withColumn("distance", F.sqrt(F.col("d2").cast("double")))
     )

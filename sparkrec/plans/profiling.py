@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrec.operators import profile
-from sparkrec.operators.reshape import normalize_center, normalize_zscore
+from sparkrec.operators.reshape import filter_active, normalize_center, normalize_zscore
 from sparkrec.plans.common import (
     CURRENT_RATINGS_CTE,
     JOKE_CELLS_CTE,
-    current_R,
     joke_J,
     load,
     movies,
@@ -133,8 +132,6 @@ FROM R JOIN movies m ON m.movie_id = R.movie_id
 
 def popular_movies(spark: SparkSession, base_dir: str, more_than: int = 100) -> DataFrame:
     """Ratings of movies with strictly more than ``more_than`` current ratings."""
-    from sparkrec.operators.reshape import filter_active
-
     return filter_active(ratings_R(spark, base_dir), "movie_id", more_than).select(
         "user_id", "movie_id", "rating"
     )
@@ -338,7 +335,3 @@ best AS (SELECT * FROM stats ORDER BY mean_rating DESC, joke_key ASC LIMIT 1)"""
 SELECT b.joke_key, b.mean_rating, b.n_ratings, j.joke_text FROM best b LEFT JOIN jokes j USING (joke_key)
 """
 
-
-def current_ratings_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """R with its event counts (used by several plans)."""
-    return current_R(spark, base_dir)
