@@ -53,9 +53,15 @@ def feature_sizes(tokens: DataFrame, movies: DataFrame, key: str = "movie_id") -
     return movies.select(key).join(sizes, key, "left").select(key, F.coalesce("size", F.lit(0)).alias("size"))
 
 
+# Token pairs a plain join on the token may produce before frequent tokens are
+# routed through signatures instead.
+PAIR_BUDGET = 50_000_000
+FREQUENT_DF = 100
+
+
 def nearest_by_features(
     tokens: DataFrame, sizes: DataFrame, seeds: DataFrame, k: int, key: str = "movie_id",
-    frequent_df: int = 100,
+    frequent_df: int | None = None, pair_budget: int = PAIR_BUDGET,
 ) -> DataFrame:
     """seed_id, neighbor_id, rank, distance: the k nearest other movies of each seed.
 
@@ -72,8 +78,15 @@ def nearest_by_features(
       list, and a group sharing nothing with S is covered by the k + 1
       smallest movies overall.  Signature groups meet the seeds' signatures
       through the frequent tokens they share.
+
+    Without ``frequent_df`` the split is chosen by cost: when the plain join
+    on every token would produce at most ``pair_budget`` pairs (the sum of
+    squared token frequencies), every token is treated as rare.
     """
     token_df = tokens.groupBy("field", "token").agg(F.count(F.lit(1)).alias("df"))
+    if frequent_df is None:
+        pairs = token_df.agg(F.sum(F.col("df") * F.col("df"))).first()[0] or 0
+        frequent_df = FREQUENT_DF if pairs > pair_budget else max(FREQUENT_DF, int(pairs) + 1)
     frequent = token_df.where(F.col("df") > frequent_df).select("field", "token")
     rare = tokens.join(frequent, ["field", "token"], "left_anti")
     freq = tokens.join(frequent, ["field", "token"], "left_semi").select(

@@ -89,3 +89,28 @@ def mask_cells(ratings: DataFrame, user: str, item: str, p: float, seed: int) ->
         F.when(masked, F.lit(None).cast("double")).otherwise(F.col("rating")).alias("rating"),
         F.col("rating").alias("original"),
     )
+
+
+def pivot_strict(cells: DataFrame, row_key: str, col_key: str, values: list[str]) -> DataFrame:
+    """Long to wide like ``pivot_wide``, but a repeated (row, column) cell fails the job."""
+    counted = cells.withColumn("n_cell", F.count(F.lit(1)).over(Window.partitionBy(row_key, col_key)))
+    checked = counted.withColumn(
+        "rating",
+        F.when(F.col("n_cell") > 1, F.raise_error(F.lit("repeated cell in a one-rating-per-cell matrix")))
+        .otherwise(F.col("rating")),
+    ).drop("n_cell")
+    return pivot_wide(checked, row_key, col_key, values)
+
+
+def impute_global_mean(cells: DataFrame, ratings: DataFrame, keys: list[str]) -> DataFrame:
+    """Requested cells with their observed rating, or the mean rating where unrated."""
+    mu = ratings.agg(F.avg("rating")).scalar()
+    observed = ratings.select(*keys, F.col("rating").alias("observed"))
+    return cells.select(*keys).join(observed, keys, "left").select(
+        *keys, F.coalesce("observed", mu).alias("rating"), F.col("observed").isNull().alias("imputed")
+    )
+
+
+def item_rating_vectors(ratings: DataFrame, items: DataFrame, item: str) -> DataFrame:
+    """The ratings of a chosen set of items (a semi join; the chosen set may be any size)."""
+    return ratings.join(items.select(item).distinct(), item, "left_semi")

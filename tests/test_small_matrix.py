@@ -138,3 +138,23 @@ def test_fully_observed_toy_matrices(spark, matrix, expected):
     assert values == pytest.approx(expected, abs=1e-3)
     assert np.all(np.diff(values) <= 1e-12)
     assert not any(math.isnan(v) for v in values)
+
+
+def test_attribute_neighbours_with_frequent_tokens(spark):
+    """The signature path (frequent tokens) gives the same lists as the plain token join."""
+    from sparkrec.operators import content
+
+    # Made-up attribute rows: genre 'A' and rating 'PG' are held by every movie.
+    details = spark.createDataFrame([
+        (1, "d1", "PG", "A,B", "x,y"), (2, "d1", "PG", "A,B", "x,y"), (3, "d2", "PG", "A, C", "y,z"),
+        (4, "d3", "PG", "A", "w"), (5, "d1", "PG", "B, A", "x,y"), (6, None, "PG", "A,C,D", ""),
+        (7, "d4", "PG", "A", None), (8, "d5", "PG", "A,A", "v"),
+    ], "movie_id bigint, director string, rated string, genre string, actors string")
+    tokens = content.attribute_tokens(details)
+    sizes = content.feature_sizes(tokens, details)
+    seeds = details.select("movie_id")
+    plain = content.nearest_by_features(tokens, sizes, seeds, 3, frequent_df=10**9)
+    split = content.nearest_by_features(tokens, sizes, seeds, 3, frequent_df=2)
+    assert sorted(tuple(r) for r in plain.collect()) == sorted(tuple(r) for r in split.collect())
+    two = {r.neighbor_id: r.distance for r in plain.where("seed_id = 2").collect()}
+    assert 1 in two and 2 not in two and two[1] == 0.0
