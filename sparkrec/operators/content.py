@@ -86,7 +86,9 @@ def nearest_by_features(
     token_df = tokens.groupBy("field", "token").agg(F.count(F.lit(1)).alias("df"))
     if frequent_df is None:
         pairs = token_df.agg(F.sum(F.col("df") * F.col("df"))).first()[0] or 0
-        frequent_df = FREQUENT_DF if pairs > pair_budget else max(FREQUENT_DF, int(pairs) + 1)
+        if pairs <= pair_budget:
+            return _nearest_by_token_join(tokens, sizes, seeds, k, key)
+        frequent_df = FREQUENT_DF
     frequent = token_df.where(F.col("df") > frequent_df).select("field", "token")
     rare = tokens.join(frequent, ["field", "token"], "left_anti")
     freq = tokens.join(frequent, ["field", "token"], "left_semi").select(
@@ -164,3 +166,39 @@ def nearest_by_features(
     return top_k_smallest(scored, "seed_id", "d2", "neighbor_id", k).select(
         "seed_id", "neighbor_id", "rank", "distance"
     )
+
+
+def _nearest_by_token_join(tokens: DataFrame, sizes: DataFrame, seeds: DataFrame, k: int, key: str) -> DataFrame:
+    """The plain exact path: shared counts by a join on every token, plus the
+    k + 1 smallest feature sets for movies that share nothing."""
+    seed_tokens = tokens.join(seeds.select(key), key, "left_semi").select(
+        F.col(key).alias("seed_id"), "field", "token"
+    )
+    shared = (
+        seed_tokens.join(tokens.select(F.col(key).alias("neighbor_id"), "field", "token"), ["field", "token"])
+        .where(F.col("seed_id") != F.col("neighbor_id"))
+        .groupBy("seed_id", "neighbor_id")
+        .agg(F.count(F.lit(1)).alias("shared"))
+    )
+    smallest = (
+        sizes.orderBy(F.col("size").asc(), F.col(key).asc()).limit(k + 1)
+        .agg(F.collect_list(key).alias("ids")).select("ids").scalar()
+    )
+    fill = (
+        seeds.select(F.col(key).alias("seed_id"), F.explode(smallest).alias("neighbor_id"))
+        .where(F.col("seed_id") != F.col("neighbor_id"))
+    )
+    candidates = fill.join(shared, ["seed_id", "neighbor_id"], "full").select(
+        "seed_id", "neighbor_id", F.coalesce("shared", F.lit(0)).alias("shared")
+    )
+    a = sizes.select(F.col(key).alias("seed_id"), F.col("size").alias("size_a"))
+    b = sizes.select(F.col(key).alias("neighbor_id"), F.col("size").alias("size_b"))
+    scored = (
+        candidates.join(a, "seed_id")
+        .join(b, "neighbor_id")
+        .withColumn("d2", F.col("size_a") + F.col("size_b") - 2 * F.col("shared"))
+        .withColumn("distance", F.sqrt(F.col("d2").cast("double")))
+    )
+    return top_k_smallest(scored, "seed_id", "d2", "neighbor_id", k).select(
+        "seed_id", "neighbor_id", "rank", "distance"
+    )

@@ -56,12 +56,16 @@ SELECT user_id, movie_id, rating, ts, n_events::BIGINT AS n_events FROM R
 
 
 def parse_rating_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed rows of the legacy export; unparseable lines are written to a quarantine."""
+    """Typed rows of the legacy export; unparseable lines are written to a quarantine.
+
+    Lines are parsed once and written as one table split by validity: the
+    invalid part is the quarantine (line_no, raw_line), the valid part is
+    read back as the result.
+    """
     lines = load(spark, base_dir, "rating_lines")
-    legacy_export.quarantined_lines(lines).write.mode("errorifexists").parquet(
-        new_work_path(spark, "line-quarantine")
-    )
-    return legacy_export.parsed_ratings(lines)
+    out = new_work_path(spark, "parsed-lines")
+    legacy_export.parse_lines(lines).write.mode("errorifexists").partitionBy("valid").parquet(out)
+    return spark.read.parquet(os.path.join(out, "valid=true")).select("line_no", *legacy_export.CSV_COLUMNS)
 
 
 PARSED_LINES_CTE = r"""

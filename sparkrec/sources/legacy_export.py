@@ -1,22 +1,27 @@
 """The legacy ratings export: one 'user::movie::rating::ts' text line per row.
 
-Parsing is all column expressions (regex, split, try_cast), so it runs in
-whole-stage code generation with no Python in the row path.  A line is
-valid when, after stripping, it splits on '::' into exactly four fields and,
-each field trimmed, the first, second and fourth are signed 64-bit integers
-and the third is a finite decimal number.  Every other line goes to the
-quarantine with its line number and raw text.
+Parsing is all column expressions (one pattern, split, try_cast), so it
+runs in whole-stage code generation with no Python in the row path.  A line
+is valid when, after stripping, it splits on '::' into exactly four fields
+and, each field trimmed, the first, second and fourth are signed 64-bit
+integers and the third is a finite decimal number.  Every other line goes to
+the quarantine with its line number and raw text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
-INTEGER = r"^[+-]?[0-9]+$"
-DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# White space the export may put around a line or a field.
+SPACE = r"[ \t\r\n]"
+# A valid line: integer, integer, decimal and integer fields separated by '::',
+# each optionally surrounded by white space.
+LINE = (
+    r"^[ \t\r\n]*([+-]?[0-9]+)[ \t\r\n]*::[ \t\r\n]*([+-]?[0-9]+)[ \t\r\n]*::"
+    r"[ \t\r\n]*([+-]?[0-9]+(?:\.[0-9]+)?)[ \t\r\n]*::[ \t\r\n]*([+-]?[0-9]+)[ \t\r\n]*$"
+)
 
 RATINGS_CSV_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
@@ -27,28 +32,29 @@ RATINGS_CSV_SCHEMA = T.StructType([
 CSV_COLUMNS = [f.name for f in RATINGS_CSV_SCHEMA.fields]
 
 
-def _strip(col: Column) -> Column:
-    return F.regexp_replace(col, EDGE_SPACE, "")
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """line_no, raw_line, user_id, movie_id, rating, ts, valid for every line."""
-    fields = F.split(_strip(F.col("raw_line")), "::")
-    parts = [_strip(F.get(fields, i)) for i in range(4)]
-    user = F.when(parts[0].rlike(INTEGER), parts[0].try_cast("bigint"))
-    movie = F.when(parts[1].rlike(INTEGER), parts[1].try_cast("bigint"))
-    rating = F.when(parts[2].rlike(DECIMAL), parts[2].try_cast("double"))
-    ts = F.when(parts[3].rlike(INTEGER), parts[3].try_cast("bigint"))
-    parsed = lines.select(
+    """line_no, raw_line, user_id, movie_id, rating, ts, valid for every line.
+
+    One pattern checks the whole line's shape (four '::'-separated fields,
+    optional white space around each, integer, integer, decimal, integer);
+    only then is the line split and its fields cast.  A 64-bit overflow makes
+    the cast null and the line invalid.
+    """
+    raw = F.col("raw_line")
+    shaped = raw.rlike(LINE)
+    fields = F.split(F.regexp_replace(raw, SPACE, ""), "::")
+    out = lines.select(
         "line_no", "raw_line",
-        user.alias("user_id"), movie.alias("movie_id"), rating.alias("rating"), ts.alias("ts"),
-        (F.size(fields) == 4).alias("four_fields"),
+        F.when(shaped, F.get(fields, 0).try_cast("bigint")).alias("user_id"),
+        F.when(shaped, F.get(fields, 1).try_cast("bigint")).alias("movie_id"),
+        F.when(shaped, F.get(fields, 2).try_cast("double")).alias("rating"),
+        F.when(shaped, F.get(fields, 3).try_cast("bigint")).alias("ts"),
     )
     valid = (
-        F.col("four_fields") & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
-        & F.col("rating").isNotNull() & ~F.isnan("rating") & F.col("ts").isNotNull()
+        F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
+        & F.col("rating").isNotNull() & F.col("ts").isNotNull()
     )
-    return parsed.withColumn("valid", F.coalesce(valid, F.lit(False))).drop("four_fields")
+    return out.withColumn("valid", valid)
 
 
 def parsed_ratings(lines: DataFrame) -> DataFrame:
