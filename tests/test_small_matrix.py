@@ -158,3 +158,19 @@ def test_attribute_neighbours_with_frequent_tokens(spark):
     assert sorted(tuple(r) for r in plain.collect()) == sorted(tuple(r) for r in split.collect())
     two = {r.neighbor_id: r.distance for r in plain.where("seed_id = 2").collect()}
     assert 1 in two and 2 not in two and two[1] == 0.0
+
+
+def test_krylov_path_agrees_with_exact_path(spark):
+    """Wide catalogues use block Krylov iteration; on a narrow matrix it must agree with the Gram path."""
+    rng = np.random.default_rng(5)
+    # Made-up sparse ratings: 300 users, 40 items, about 30% filled.
+    cells = [(u, i, float(rng.integers(1, 11)) / 2) for u in range(300) for i in range(40) if rng.random() < 0.3]
+    R = spark.createDataFrame(cells, "user_id bigint, movie_id bigint, rating double")
+    fm = FilledMatrix(spark, R, "movie_id")
+    exact = fm.gram_svd(5)
+    krylov = fm.krylov_svd(5, block=10, krylov_blocks=4)
+    assert krylov.values == pytest.approx(exact.values, rel=1e-6)
+    pairs = R.limit(20)
+    a = {(r.user_id, r.movie_id): r.prediction for r in reconstruct(spark, exact, pairs, "movie_id").collect()}
+    b = {(r.user_id, r.movie_id): r.prediction for r in reconstruct(spark, krylov, pairs, "movie_id").collect()}
+    assert all(abs(a[key] - b[key]) < 1e-4 for key in a)
