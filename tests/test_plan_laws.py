@@ -75,3 +75,14 @@ def test_approximate_plans_cover_every_movie(spark, base):
     R = ratings_R(spark, base)
     q = approximate.approx_movie_rating_quantiles(spark, base)
     assert q.count() == R.select("movie_id").distinct().count()
+
+
+def test_movie_model_accuracy_laws(spark, base):
+    table = {r.model: r for r in factor_models.movie_model_accuracy(spark, base).collect()}
+    assert set(table) == {"mean", "baseline", "als", "biased_mf", "nmf", "knn"}
+    n_test = {r.n_test for r in table.values()}
+    assert len(n_test) == 1
+    for name, r in table.items():
+        assert 0 < r.coverage <= 1 and r.mae <= r.rmse + 1e-12 and r.mse == pytest.approx(r.rmse ** 2)
+        if name != "als":
+            assert r.n_scored == r.n_test
