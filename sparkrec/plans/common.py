@@ -5,8 +5,9 @@ the input tables as ``<name>.parquet``.  Most movie plans start from R, the
 current ratings folded from the raw log; most joke plans start from J, one
 rating per user and joke.
 
-The ``*_SQL`` blocks state the same inputs in plain SQL over tables named
-like the inputs; each plan module builds its reference SQL from them.
+The ``*_CTE`` blocks state the same inputs in plain SQL over tables named
+like the inputs; each plan module builds the SQL that checks its plans from
+them.
 """
 
 from __future__ import annotations
@@ -41,10 +42,6 @@ def movies(spark: SparkSession, base_dir: str) -> DataFrame:
     return load(spark, base_dir, "movies")
 
 
-def with_title(df: DataFrame, catalogue: DataFrame, how: str = "left") -> DataFrame:
-    return df.join(catalogue.select("movie_id", "title"), "movie_id", how)
-
-
 # Current ratings: valid events once each, then the latest per pair.
 CURRENT_RATINGS_CTE = """
 valid_events AS (
@@ -86,5 +83,4 @@ __all__ = [
     "movies",
     "ratings_R",
     "with_ctes",
-    "with_title",
 ]
