@@ -174,3 +174,19 @@ def test_krylov_path_agrees_with_exact_path(spark):
     a = {(r.user_id, r.movie_id): r.prediction for r in reconstruct(spark, exact, pairs, "movie_id").collect()}
     b = {(r.user_id, r.movie_id): r.prediction for r in reconstruct(spark, krylov, pairs, "movie_id").collect()}
     assert all(abs(a[key] - b[key]) < 1e-4 for key in a)
+
+
+def test_pair_gram_path_agrees_with_dense_gram_path(spark):
+    """Mid-size catalogues sum the Gram matrix over co-rated pairs; it must equal the dense sum."""
+    rng = np.random.default_rng(9)
+    # Made-up sparse ratings with one item rated by every user.
+    cells = [(u, 0, float(rng.integers(1, 11)) / 2) for u in range(200)]
+    cells += [(u, i, float(rng.integers(1, 11)) / 2) for u in range(200) for i in range(1, 30) if rng.random() < 0.2]
+    R = spark.createDataFrame(cells, "user_id bigint, movie_id bigint, rating double")
+    fm = FilledMatrix(spark, R, "movie_id")
+    dense, pairs = fm.gram_svd(6), fm.pair_gram_svd(6)
+    assert pairs.values == pytest.approx(dense.values, rel=1e-10)
+    cell = R.limit(15)
+    a = {(r.user_id, r.movie_id): r.prediction for r in reconstruct(spark, dense, cell, "movie_id").collect()}
+    b = {(r.user_id, r.movie_id): r.prediction for r in reconstruct(spark, pairs, cell, "movie_id").collect()}
+    assert all(abs(a[key] - b[key]) < 1e-8 for key in a)
