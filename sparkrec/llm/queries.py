@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrec.llm import bpe, packing, token_records
+from sparkrec.llm import bpe, exact_duplicates, packing, sharding, token_records, top_products
 from sparkrec.session import new_work_path
 
 
@@ -46,3 +46,23 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which document stands for each group of equal texts."""
+    return exact_duplicates.find_copies(table(spark, base_dir, "documents"), new_work_path(spark, "exact-duplicates"))
+
+
+def balanced_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents in 16 shards of near equal size in bytes."""
+    rows = sharding.shard_rows(table(spark, base_dir, "documents"), new_work_path(spark, "shards"), shards=16)
+    return rows.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("position").cast("bigint").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others."""
+    embeddings = table(spark, base_dir, "embeddings")
+    return top_products.top_products(embeddings, F.col("vec_id") % 50 == 0, new_work_path(spark, "top-products"))
