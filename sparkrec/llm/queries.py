@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrec.llm import bpe, exact_duplicates, packing, sharding, token_records, top_products
+from sparkrec.llm import bpe, exact_duplicates, packing, quality, sharding, token_records, top_products
 from sparkrec.session import new_work_path
 
 
@@ -66,3 +66,21 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding with all others."""
     embeddings = table(spark, base_dir, "embeddings")
     return top_products.top_products(embeddings, F.col("vec_id") % 50 == 0, new_work_path(spark, "top-products"))
+
+
+#: A document is of good quality from this score on.
+GOOD_QUALITY = 0.3
+
+
+def is_held_out(key: str = "doc_id") -> Column:
+    """A fifth of the documents, by the checksum of their key, from which nothing is learnt."""
+    return F.crc32(F.encode(F.col(key).cast("string"), "utf-8")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document, from a model that never sees the held-out fifth."""
+    documents = table(spark, base_dir, "documents")
+    model = quality.fit(documents, table(spark, base_dir, "labels"), "quality", ~is_held_out())
+    return quality.score(documents, model).select(
+        "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted")
+    )
