@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrec.llm import bpe, exact_duplicates, packing, quality, sharding, token_records, top_products
+from sparkrec.llm import bpe, exact_duplicates, language, packing, quality, sharding, token_records, top_products
 from sparkrec.session import new_work_path
 
 
@@ -84,3 +84,22 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.score(documents, model).select(
         "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted")
     )
+
+
+def record_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document and of every crawled page.
+
+    A document's source stands for its host.  Its own language label only takes
+    part in fitting the trigram models, never as evidence for the document.
+    """
+    documents, pages = table(spark, base_dir, "documents"), table(spark, base_dir, "pages")
+    suffix, domain, host = language.address_parts(F.col("url"))
+    nothing = F.lit(None).cast("string")
+    records = documents.select(
+        "doc_id", F.lit(None).cast("bigint").alias("page_id"), "text", nothing.alias("declared"),
+        nothing.alias("suffix"), nothing.alias("domain"), F.col("source").alias("host"),
+    ).unionByName(pages.select(
+        F.lit(None).cast("bigint").alias("doc_id"), "page_id", language.visible_text(F.col("html")).alias("text"),
+        language.declared_language(F.col("html")).alias("declared"), suffix.alias("suffix"), domain.alias("domain"), host.alias("host"),
+    ))
+    return language.identify(records, language.fit_trigrams(documents), new_work_path(spark, "languages"), ["doc_id", "page_id"])
