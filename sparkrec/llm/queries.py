@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrec.llm import bpe, exact_duplicates, language, packing, quality, sharding, token_records, top_products
+from sparkrec.llm import bpe, exact_duplicates, language, near_duplicates, packing, quality, sharding, token_records, top_products
 from sparkrec.session import new_work_path
 
 
@@ -103,3 +103,8 @@ def record_languages(spark: SparkSession, base_dir: str) -> DataFrame:
         language.declared_language(F.col("html")).alias("declared"), suffix.alias("suffix"), domain.alias("domain"), host.alias("host"),
     ))
     return language.identify(records, language.fit_trigrams(documents), new_work_path(spark, "languages"), ["doc_id", "page_id"])
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class of near duplicates of every document."""
+    return near_duplicates.find_near_duplicates(table(spark, base_dir, "documents"), new_work_path(spark, "near-duplicates"))
