@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -118,6 +119,33 @@ def visible_text(html: Column) -> Column:
     return F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>", " ")
 
 
+def softmax(weights: np.ndarray) -> np.ndarray:
+    """Normalised exponentials of every row."""
+    found = np.exp(weights - weights.max(axis=1, keepdims=True))
+    return found / found.sum(axis=1, keepdims=True)
+
+
+def _columns(batch: pa.RecordBatch, prefix: str, languages: range) -> np.ndarray:
+    return np.column_stack([batch.column(f"{prefix}{k}").to_numpy() for k in languages])
+
+
+def address_priors(rows: DataFrame, languages: range) -> DataFrame:
+    """For every host the sums of its records' text posteriors (s) and the smoothed shares of its domain (p)."""
+    hosts = rows.groupBy(*LEVELS).agg(*[F.sum(f"t{k}").alias(f"s{k}") for k in languages])
+    whole = [x or 0.0 for x in hosts.agg(*[F.sum(f"s{k}") for k in languages]).first()]
+
+    def smoothed(levels: list[str], above: DataFrame | None) -> DataFrame:
+        own = hosts.groupBy(*levels).agg(*[F.sum(f"s{k}").alias(f"s{k}") for k in languages])
+        if above is None:
+            own = own.withColumns({f"p{k}": F.lit((whole[k] + 1) / (sum(whole) + len(whole))) for k in languages})
+        else:
+            own = own.join(above, levels[:-1])
+        size = sum(F.col(f"s{k}") for k in languages) + PRIOR_WEIGHT
+        return own.select(*levels, *[((F.col(f"s{k}") + PRIOR_WEIGHT * F.col(f"p{k}")) / size).alias(f"p{k}") for k in languages])
+
+    return hosts.join(smoothed(["suffix", "domain"], smoothed(["suffix"], None)), ["suffix", "domain"])
+
+
 def identify(records: DataFrame, model: TrigramModel, folder: str, keys: list[str], min_confidence: float = 0.5) -> DataFrame:
     """Language of every record: the keys, ``lang``, ``confidence`` and ``text_lang`` (from the text alone).
 
@@ -130,15 +158,17 @@ def identify(records: DataFrame, model: TrigramModel, folder: str, keys: list[st
     if not model.languages:
         unknown = F.lit(UNKNOWN)
         return records.select(*keys, unknown.alias("lang"), F.lit(0.0).alias("confidence"), unknown.alias("text_lang"))
+    names = np.array([*model.languages, UNKNOWN])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def weigh_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch, "text"):
                 found, n = model.evidence(block.column("text"))
+                posterior = softmax(found) * (n > 0)[:, None]
                 kept = block.drop_columns(["text"])
                 yield pa.RecordBatch.from_arrays(
-                    [*kept.columns, pa.array(n), *(pa.array(np.ascontiguousarray(found[:, k])) for k in languages)],
-                    [*kept.schema.names, "trigrams", *(f"e{k}" for k in languages)],
+                    [*kept.columns, pa.array(n), *(pa.array(np.ascontiguousarray(v[:, k])) for v in (found, posterior) for k in languages)],
+                    [*kept.schema.names, "trigrams", *(f"{v}{k}" for v in "et" for k in languages)],
                 )
 
     named = [F.col(c).alias(f"key{i}") for i, c in enumerate(keys)]
@@ -147,52 +177,35 @@ def identify(records: DataFrame, model: TrigramModel, folder: str, keys: list[st
         *(F.coalesce(c, F.lit("")).alias(c) for c in LEVELS),
     )
     kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in source.schema if f.name != "text")
-    scores = ", ".join(f"e{k} double" for k in languages)
-    source.mapInArrow(run, f"{kept}, trigrams bigint, {scores}").write.parquet(os.path.join(folder, "evidence"))
-    rows = _posterior(records.sparkSession.read.parquet(os.path.join(folder, "evidence")), [F.col(f"e{k}") for k in languages], "t")
-
-    # From the corpus down to the host: sums of text posteriors, smoothed towards the level above.
-    own_text = [F.when(F.col("trigrams") > 0, F.col(f"t{k}")).otherwise(0.0) for k in languages]
-    hosts = rows.groupBy(*LEVELS).agg(*[F.sum(own_text[k]).alias(f"s{k}") for k in languages])
-    whole = [x or 0.0 for x in hosts.agg(*[F.sum(f"s{k}") for k in languages]).first()]
-    shares = {f"p{k}": F.lit((whole[k] + 1) / (sum(whole) + len(whole))) for k in languages}
-    size = sum(F.col(f"s{k}") for k in languages)
-    smoothed = {f"p{k}": (F.col(f"s{k}") + PRIOR_WEIGHT * F.col(f"p{k}")) / (size + PRIOR_WEIGHT) for k in languages}
-
-    def sums(levels: list[str]) -> DataFrame:
-        return hosts.groupBy(*levels).agg(*[F.sum(f"s{k}").alias(f"s{k}") for k in languages])
-
-    by_suffix = sums(["suffix"]).withColumns(shares).select("suffix", *[c.alias(n) for n, c in smoothed.items()])
-    by_domain = sums(["suffix", "domain"]).join(by_suffix, "suffix").select("suffix", "domain", *[c.alias(n) for n, c in smoothed.items()])
-    rows = rows.join(hosts.join(by_domain, ["suffix", "domain"]), list(LEVELS))
+    scores = ", ".join(f"{v}{k} double" for v in "et" for k in languages)
+    source.mapInArrow(weigh_text, f"{kept}, trigrams bigint, {scores}").write.parquet(os.path.join(folder, "evidence"))
+    rows = records.sparkSession.read.parquet(os.path.join(folder, "evidence"))
 
     # How often records of a language declare each tag.
     declared = rows.groupBy("declared").agg(*[F.sum(f"t{k}").alias(f"d{k}") for k in languages])
-    totals = declared.agg(*[F.sum(f"d{k}") for k in languages], F.count(F.lit(1))).first()
-    rows = rows.join(declared, "declared")
-    evidence = []
-    for k in languages:
-        others = F.greatest(F.col(f"s{k}") - own_text[k], F.lit(0.0))
-        trust = F.when(F.col("declared") == "", 0.0).otherwise(F.log((F.col(f"d{k}") + 1) / F.lit((totals[k] or 0.0) + totals[-1])))
-        evidence.append(F.col(f"e{k}") + trust + F.log(others + PRIOR_WEIGHT * F.col(f"p{k}")))
-    rows = _posterior(rows, evidence, "f")
-
-    def best(prefix: str) -> Column:
-        return F.array_max(F.array(*[F.struct(F.col(f"{prefix}{k}").alias("p"), F.lit(model.languages[k]).alias("l")) for k in languages]))
-
-    final, text_only = best("f"), best("t")
-    known = (F.col("trigrams") > 0) & (final["p"] >= min_confidence)
-    return rows.select(
-        *(F.col(f"key{i}").alias(c) for i, c in enumerate(keys)),
-        F.when(known, final["l"]).otherwise(UNKNOWN).alias("lang"), final["p"].alias("confidence"),
-        F.when(F.col("trigrams") > 0, text_only["l"]).otherwise(UNKNOWN).alias("text_lang"),
-    )
-
+    *declaring, tags = declared.agg(*[F.sum(f"d{k}") for k in languages], F.count(F.lit(1))).first()
+    declaring = np.array([n or 0.0 for n in declaring])
 
-def _posterior(rows: DataFrame, log_weights: list[Column], prefix: str) -> DataFrame:
-    """Add the normalised exponentials of the log weights as columns prefix0, prefix1 and so on."""
-    rows = rows.withColumns({f"{prefix}log{k}": w for k, w in enumerate(log_weights)})
-    names = [f"{prefix}log{k}" for k in range(len(log_weights))]
-    rows = rows.withColumn(f"{prefix}most", F.array_max(F.array(*names)))
-    total = sum(F.exp(F.col(n) - F.col(f"{prefix}most")) for n in names)
-    return rows.withColumns({f"{prefix}{k}": F.exp(F.col(n) - F.col(f"{prefix}most")) / total for k, n in enumerate(names)})
+    def fuse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text, own, host, prior, tag = (_columns(batch, v, languages) for v in "etspd")
+            declares = np.array(pc.not_equal(batch.column("declared"), ""))[:, None]
+            trust = np.where(declares, np.log((tag + 1) / (declaring + tags)), 0)
+            found = softmax(text + trust + np.log(np.maximum(host - own, 0) + PRIOR_WEIGHT * prior))
+            told = batch.column("trigrams").to_numpy() > 0
+            sure = found.max(axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *(batch.column(f"key{i}") for i in range(len(keys))),
+                    pa.array(names[np.where(told & (sure >= min_confidence), found.argmax(axis=1), -1)], pa.string()),
+                    pa.array(sure), pa.array(names[np.where(told, text.argmax(axis=1), -1)], pa.string()),
+                ],
+                [*(f"key{i}" for i in range(len(keys))), "lang", "confidence", "text_lang"],
+            )
+
+    result = ", ".join(f"key{i} {source.schema[f'key{i}'].dataType.simpleString()}" for i in range(len(keys)))
+    return (
+        rows.join(address_priors(rows, languages), list(LEVELS)).join(declared, "declared")
+        .mapInArrow(fuse, f"{result}, lang string, confidence double, text_lang string")
+        .withColumnsRenamed({f"key{i}": c for i, c in enumerate(keys)})
+    )
