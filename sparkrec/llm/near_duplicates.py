@@ -6,10 +6,12 @@ text so that two texts agree in a draw with the probability of their weighted
 similarity; each shingle takes part in the one draw its hash names, and a draw
 without shingles borrows another's.  Bands of four draws put texts into buckets.
 
-Links inside a bucket are sought between all members and a few leaders.  Texts
-that a verified link joins need no further comparison.  While a bucket holds texts
-of several components its leaders multiply, until all its pairs are covered: no
-link is lost, and a large group of near copies costs one comparison per member.
+Every member of a bucket is first compared with one leader.  Texts that verified
+links join need no further comparison, which settles most groups of near copies at
+one comparison per member.  Where a bucket still holds texts of several components,
+all pairs across components are compared: as rows in a small bucket, and in a large
+one block against block, by one matrix product per pair of blocks.  So no link is
+lost, and only links leave a block.
 """
 
 from __future__ import annotations
@@ -36,8 +38,9 @@ FREQUENCY_CELLS = 1 << 17
 #: Shingles in a smaller share of the texts weigh as if they had this share.  So only wording common
 #: to the whole corpus weighs less, and a large group of near copies keeps the weight of its own text.
 LEVEL_SHARE = 0.1
-#: Leaders of a bucket grow by this factor from round to round.
-MORE_LEADERS = 32
+#: Pairs of a bucket with more members are compared in blocks.
+SMALL_BUCKET = 32
+BLOCK_TEXTS = 1024
 
 
 def shingles_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -145,6 +148,45 @@ def similarities(left: pa.Array, right: pa.Array, weights: np.ndarray) -> np.nda
     return np.divide(shared, total, out=np.zeros(len(left)), where=total > 0)
 
 
+def links_between(left: pa.Table, right: pa.Table, weights: np.ndarray) -> pa.Table:
+    """Links between texts of different components, one for each left text and right component at most.
+
+    The n-th occurrence of a shingle is a feature of its own, so the shared weight
+    of all pairs is the product of two 0/1 matrices.
+    """
+    features, texts, weight, totals = [], [], [], []
+    for side in (left, right):
+        shingle, text, count = counted(*shingles_of(side.column("text").combine_chunks()))
+        totals.append(np.bincount(text, count * weights[cell_of(shingle)], side.num_rows))
+        occurrence = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        features.append(mix(np.repeat(shingle, count) ^ mix(occurrence.astype(np.uint64))))
+        texts.append(np.repeat(text, count))
+        weight.append(np.repeat(weights[cell_of(shingle)], count))
+    known, column = np.unique(np.concatenate(features), return_inverse=True)
+    columns = np.split(column, [len(features[0])])
+    on_both = np.flatnonzero(np.logical_and(*(np.bincount(c, minlength=len(known)) for c in columns)))
+    of_column = np.zeros(len(known))
+    of_column[column] = np.concatenate(weight)
+    shared = np.zeros((left.num_rows, right.num_rows), np.float32)
+    for start in range(0, len(on_both), 8192):
+        part = on_both[start : start + 8192]
+        place = np.full(len(known), -1)
+        place[part] = np.arange(len(part))
+        held = []
+        for rows, c, side in zip(texts, columns, (left, right)):
+            matrix = np.zeros((side.num_rows, len(part)), np.float32)
+            inside = place[c] >= 0
+            matrix[rows[inside], place[c[inside]]] = 1
+            held.append(matrix)
+        shared += (held[0] * of_column[part].astype(np.float32)) @ held[1].T
+    either = totals[0][:, None] + totals[1][None, :] - shared
+    component = [side.column("component").to_numpy() for side in (left, right)]
+    i, j = np.nonzero((shared >= SIMILARITY * (1 - 1e-6) * either) & (component[0][:, None] != component[1][None, :]))
+    _, first = np.unique(np.stack([i, component[1][j]]), axis=1, return_index=True)
+    x, y = left.column("key").to_numpy()[i[first]], right.column("key").to_numpy()[j[first]]
+    return pa.table({"a": np.minimum(x, y), "b": np.maximum(x, y)})
+
+
 class _Search:
     """Tables of one run, all written under its folder."""
 
@@ -162,7 +204,7 @@ class _Search:
         shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min("key").alias("leader")).where("members > 1")
         self.members = self.write(members.join(shared, "bucket"), "members")
         known = self.members.select("key").distinct()
-        self.texts = self.write(texts.join(known, "key", "left_semi"), "texts")
+        self.texts = self.write(texts.join(known.hint("merge"), "key", "left_semi"), "texts")
 
     def write(self, table: DataFrame, name: str) -> DataFrame:
         path = os.path.join(self.folder, name)
@@ -187,7 +229,7 @@ class _Search:
                     yield part.select(["a", "b"]).filter(pa.array(found >= SIMILARITY))
 
         def of(table: DataFrame, column: str, end: str) -> DataFrame:
-            return table.select(F.col("key").alias(end), F.col(column).alias(column[0] + end))
+            return table.select(F.col("key").alias(end), F.col(column).alias(column[0] + end)).hint("merge")
 
         near = (
             pairs.distinct().join(of(self.samples, "samples", "a"), "a").join(of(self.samples, "samples", "b"), "b")
@@ -200,27 +242,46 @@ class _Search:
             f"{name}-links",
         )
 
+    def across_blocks(self, rows: DataFrame) -> DataFrame:
+        """Links between components of large buckets.
+
+        Members of the component that holds most of a bucket are only compared with the others.
+        """
+        weights = self.weights
+        main = rows.groupBy("bucket", "component").count().groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
+        blocks = F.ceil(F.col("members") / BLOCK_TEXTS)
+        every_block = F.explode(F.sequence(F.lit(0), (blocks - 1).cast("int")))
+        own_block = F.pmod(F.xxhash64("key"), blocks).cast("int")
+        rows = self.write(rows.join(main, "bucket").join(self.texts.hint("merge"), "key"), "large-buckets")
+        right = rows.select("bucket", every_block.alias("i"), own_block.alias("j"), "key", "component", "text")
+        left = rows.where("component != main").select(
+            F.col("bucket").alias("left_bucket"), own_block.alias("left_i"), every_block.alias("left_j"),
+            F.col("key").alias("x"), F.col("component").alias("cx"), F.col("text").alias("left_text"),
+        )
+
+        def cell(_: tuple, others: pa.Table, all_members: pa.Table) -> pa.Table:
+            if not others.num_rows or not all_members.num_rows:
+                return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+            others = others.select(["x", "cx", "left_text"]).rename_columns(["key", "component", "text"])
+            return links_between(others, all_members, weights)
+
+        found = left.groupBy("left_bucket", "left_i", "left_j").cogroup(right.groupBy("bucket", "i", "j"))
+        return self.write(found.applyInArrow(cell, "a bigint, b bigint"), "large-links")
+
     def components(self) -> DataFrame:
         """Component of every text that has a link to a different text."""
         pairs = self.members.where("key != leader").select(F.col("leader").alias("a"), F.col("key").alias("b"))
-        links = self.verified(pairs, "round-0")
-        leaders, turn = 1, 1
-        while True:
-            found = connected_components(links, os.path.join(self.folder, f"components-{turn}"))
-            rows = self.members.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-            split = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("bucket")
-            rows = self.write(rows.where(F.col("members") > leaders + 1 if turn == 1 else F.col("members") > leaders).join(split, "bucket", "left_semi"), f"open-{turn}")
-            if rows.isEmpty():
-                return found
-            # A leader has its place among the members by a hash: the expected number of leaders grows each round.
-            place = F.pmod(F.xxhash64("key", F.lit("leader")), F.lit(1 << 30)) / F.lit(1 << 30) * F.col("members")
-            most = leaders * MORE_LEADERS
-            chosen = rows.where((place < most) & (place >= (leaders if turn > 1 else 0)))
-            left = chosen.select("bucket", F.col("key").alias("x"), F.col("component").alias("cx"))
-            right = rows.select("bucket", F.col("key").alias("y"), F.col("component").alias("cy"))
-            pairs = left.join(right, "bucket").where("cx != cy").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-            links = self.write(links.unionByName(self.verified(pairs, f"round-{turn}")), f"links-{turn}")
-            leaders, turn = most, turn + 1
+        links = self.verified(pairs, "leaders")
+        found = connected_components(links, os.path.join(self.folder, "first-components"))
+        rows = self.members.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+        split = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+        rows = rows.where("members > 2").join(split.select("bucket"), "bucket", "left_semi")
+        rows = self.write(rows.select("bucket", "key", "component", "members"), "open-buckets")
+        small = rows.where(F.col("members") <= SMALL_BUCKET)
+        other = small.select("bucket", F.col("key").alias("b"), F.col("component").alias("other"))
+        pairs = small.join(other, "bucket").where("key < b and component != other").select(F.col("key").alias("a"), "b")
+        more = self.verified(pairs, "small-buckets").unionByName(self.across_blocks(rows.where(F.col("members") > SMALL_BUCKET)))
+        return connected_components(links.unionByName(more), os.path.join(self.folder, "components"))
 
 
 def find_near_duplicates(texts: DataFrame, folder: str, key: str = "doc_id", text: str = "text") -> DataFrame:
