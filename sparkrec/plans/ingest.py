@@ -11,11 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrec.plans.common import CURRENT_RATINGS_CTE, load, with_ctes
+from sparkrec.plans.common import CURRENT_RATINGS_CTE, current_R, load, with_ctes
 from sparkrec.session import new_work_path
 from sparkrec.sources import legacy_export
 from sparkrec.sources.current_table import CurrentRatingsTable
-from sparkrec.sources.rating_log import EVENT_COLUMNS, classify_events, rating_history
+from sparkrec.sources.rating_log import EVENT_COLUMNS, classify_events, is_valid_rating, rating_history
 from sparkrec.sources.tables import MOVIE_RATINGS
 
 
@@ -64,8 +64,9 @@ def parse_rating_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     lines = load(spark, base_dir, "rating_lines")
     out = new_work_path(spark, "parsed-lines")
-    legacy_export.parse_lines(lines).write.mode("errorifexists").partitionBy("valid").parquet(out)
-    return spark.read.parquet(os.path.join(out, "valid=true")).select("line_no", *legacy_export.CSV_COLUMNS)
+    parsed = legacy_export.parse_lines(lines)
+    parsed.write.mode("errorifexists").partitionBy("valid").parquet(out)
+    return spark.read.schema(parsed.schema).parquet(out).where("valid").select("line_no", *legacy_export.CSV_COLUMNS)
 
 
 PARSED_LINES_CTE = r"""
@@ -83,7 +84,7 @@ PL AS (SELECT line_no, TRY_CAST(a AS BIGINT) AS user_id, TRY_CAST(b AS BIGINT) A
        WHERE regexp_full_match(a, '[+-]?[0-9]+') AND regexp_full_match(b, '[+-]?[0-9]+')
          AND regexp_full_match(c, '[+-]?[0-9]+(\.[0-9]+)?') AND regexp_full_match(d, '[+-]?[0-9]+')
          AND TRY_CAST(a AS BIGINT) IS NOT NULL AND TRY_CAST(b AS BIGINT) IS NOT NULL
-         AND TRY_CAST(d AS BIGINT) IS NOT NULL)"""
+         AND TRY_CAST(d AS BIGINT) IS NOT NULL AND coalesce(isfinite(TRY_CAST(c AS DOUBLE)), false))"""
 
 PARSE_RATING_LINES_SQL = with_ctes(PARSED_LINES_CTE) + "SELECT line_no, user_id, movie_id, rating, ts FROM PL"
 
@@ -97,3 +98,32 @@ def convert_lines_to_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 CONVERT_LINES_TO_CSV_SQL = with_ctes(PARSED_LINES_CTE) + "SELECT user_id, movie_id, rating, ts FROM PL"
+
+
+def backfill_legacy_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current ratings of the log and the legacy export as one table, the latest rating per pair.
+
+    On equal times the log beats the export, and a later export line an earlier
+    one.  Lines that cannot be parsed or lie off the star scale go to a quarantine.
+    """
+    out = new_work_path(spark, "backfill")
+    lines = legacy_export.parse_lines(load(spark, base_dir, "rating_lines"))
+    accepted = F.col("valid") & is_valid_rating()
+    lines.where(~F.coalesce(accepted, F.lit(False))).select("line_no", "raw_line").write.parquet(os.path.join(out, "quarantine"))
+    pair = ["user_id", "movie_id"]
+    legacy = lines.where(accepted).select(*pair, F.struct("ts", F.lit(0).alias("from_log"), "line_no", "rating").alias("event"))
+    log = current_R(spark, base_dir).select(
+        *pair, F.struct("ts", F.lit(1).alias("from_log"), F.lit(0).cast("bigint").alias("line_no"), "rating").alias("event")
+    )
+    merged = log.unionByName(legacy).groupBy(*pair).agg(F.max("event").alias("event"))
+    source = F.when(F.col("event.from_log") == 1, "log").otherwise("legacy").alias("source")
+    merged.select(*pair, "event.rating", "event.ts", source).write.parquet(os.path.join(out, "ratings"))
+    return spark.read.parquet(os.path.join(out, "ratings"))
+
+
+BACKFILL_LEGACY_RATINGS_SQL = with_ctes(CURRENT_RATINGS_CTE, PARSED_LINES_CTE, """
+BOTH_SOURCES AS (SELECT user_id, movie_id, rating, ts, 'log' AS source, 0 AS line_no FROM R
+                 UNION ALL SELECT user_id, movie_id, rating, ts, 'legacy', line_no FROM PL WHERE rating BETWEEN 0.5 AND 5)""") + """
+SELECT user_id, movie_id, rating, ts, source FROM BOTH_SOURCES
+QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC, source DESC, line_no DESC) = 1
+"""

@@ -49,7 +49,7 @@ FROM range({bins}) r CROSS JOIN hist_bounds b LEFT JOIN hist_counts c ON c.bin =
 
 def dataset_shape(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row and column counts of every input table, repeated and invalid rows included."""
-    return profile.table_shape({name: load(spark, base_dir, name) for name in INPUT_TABLES})
+    return profile.table_shape({name: spark.read.parquet(f"{base_dir}/{name}.parquet") for name in INPUT_TABLES})
 
 
 DATASET_SHAPE_SQL = "\nUNION ALL\n".join(

@@ -21,6 +21,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create (or replace) a small marker file."""
     fs, hpath = _fs_and_path(spark, path)

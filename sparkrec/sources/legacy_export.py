@@ -38,7 +38,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     One pattern checks the whole line's shape (four '::'-separated fields,
     optional white space around each, integer, integer, decimal, integer);
     only then is the line split and its fields cast.  A 64-bit overflow makes
-    the cast null and the line invalid.
+    the cast null and the line invalid, as does a rating too long for a double.
     """
     raw = F.col("raw_line")
     shaped = raw.rlike(LINE)
@@ -52,7 +52,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     valid = (
         F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
-        & F.col("rating").isNotNull() & F.col("ts").isNotNull()
+        & F.coalesce(F.abs("rating") < float("inf"), F.lit(False)) & F.col("ts").isNotNull()
     )
     return out.withColumn("valid", valid)
 
