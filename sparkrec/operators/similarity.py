@@ -54,20 +54,33 @@ def chunked(ratings: DataFrame, user: str, item: str, chunk: int) -> DataFrame:
 
 
 def all_pair_moments(
-    ratings: DataFrame, user: str, item: str, value: str = "rating", chunk: int = DEFAULT_CHUNK
+    ratings: DataFrame, user: str, item: str, value: str = "rating", chunk: int = DEFAULT_CHUNK,
+    per_pair: float | None = None,
 ) -> DataFrame:
-    """a, b (a < b), n, sx, sy, sxx, syy, sxy for every pair of items with a shared rater."""
+    """a, b (a < b), n, sx, sy, sxx, syy, sxy for every pair of items with a shared rater.
+
+    With ``per_pair`` only a sample of the shared raters counts: about that many
+    for two items whose raters are independent, and all of them for rare items.
+    """
     rows = chunked(ratings.select(user, item, value), user, item, chunk)
+    extra = []
+    if per_pair is not None:
+        rows = rows.join(ratings.groupBy(item).agg(F.count(F.lit(1)).alias("n_item")), item)
+        users = ratings.select(F.count_distinct(user)).first()[0]
+        extra = ["n_item"]
     peers = F.sequence(F.lit(0), F.col("n_chunks") - 1)
     left = rows.select(
         user, F.col("chunk").alias("c_a"), F.explode(peers).alias("c_b"),
-        F.col(item).alias("a"), F.col(value).alias("x"),
+        F.col(item).alias("a"), F.col(value).alias("x"), *[F.col(c).alias("n_a") for c in extra],
     )
     right = rows.select(
         user, F.explode(peers).alias("c_a"), F.col("chunk").alias("c_b"),
-        F.col(item).alias("b"), F.col(value).alias("y"),
+        F.col(item).alias("b"), F.col(value).alias("y"), *[F.col(c).alias("n_b") for c in extra],
     )
     pairs = left.join(right, [user, "c_a", "c_b"]).where(F.col("a") < F.col("b"))
+    if per_pair is not None:
+        draw = F.pmod(F.xxhash64(user, "a", "b"), F.lit(1 << 30)) / F.lit(1 << 30)
+        pairs = pairs.where(draw * F.col("n_a") * F.col("n_b") < F.lit(per_pair * users))
     return pairs.groupBy("a", "b").agg(*moment_sums(F.col("x"), F.col("y")))
 
 
@@ -115,19 +128,15 @@ def exact_pair_moments(ratings: DataFrame, pairs: DataFrame, user: str, item: st
     return joined.groupBy("a", "b").agg(*moment_sums(x, y))
 
 
-def approx_pearson_neighbors(ratings: DataFrame, user: str, item: str, k: int, max_degree: int = 200,
+def approx_pearson_neighbors(ratings: DataFrame, user: str, item: str, k: int, per_pair: float = 5.0,
                              candidates: int = 30) -> DataFrame:
     """item, neighbor, rank, corr, n_common: approximate top-k by Pearson, exact values.
 
-    Candidates come from pairs co-rated by raters with at most ``max_degree``
-    ratings, whose cost is linear in the data (each such rater adds at most
-    max_degree^2 / 2 pairs).  Each item keeps its ``candidates`` best pairs,
-    which are then re-scored exactly over all common raters.  A neighbour
-    whose correlation shows only through heavier raters can be missed.
+    Correlations over a sample of each pair's shared raters (``per_pair``, see
+    ``all_pair_moments``) give every item its ``candidates`` best partners, which
+    are then scored exactly over all common raters.
     """
-    degree = ratings.groupBy(user).agg(F.count(F.lit(1)).alias("deg"))
-    light = ratings.join(degree.where(F.col("deg") <= max_degree).select(user), user, "left_semi")
-    rough = all_pair_moments(light, user, item).withColumn("corr", pearson_from_sums()).where(
+    rough = all_pair_moments(ratings, user, item, per_pair=per_pair).withColumn("corr", pearson_from_sums()).where(
         F.col("corr").isNotNull()
     )
     shortlist = top_k(mirrored(rough, ["corr"]), "item", "corr", "neighbor", candidates)

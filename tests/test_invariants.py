@@ -76,9 +76,9 @@ def test_approximate_quantiles_are_ratings_within_rank_error(spark):
 
 
 def test_approximate_similar_movies_recall(spark):
-    base = data_dir("sf0.01")
+    base = data_dir("sf0.1")
     exact = neighbors.all_movie_neighbors_pearson(spark, base).toPandas()
-    approx = neighbors.approx_similar_movies(spark, base, pair_budget=0).toPandas()
+    approx = neighbors.approx_similar_movies(spark, base).toPandas()
     m = exact.merge(approx, on=["movie_id", "neighbor_id"], how="left", suffixes=("", "_a"))
     assert m.groupby("movie_id").corr_a.apply(lambda s: s.notna().mean()).mean() >= 0.9
     both = approx.merge(exact, on=["movie_id", "neighbor_id"])
