@@ -11,7 +11,7 @@ from sparkrec.functions.hashing import duckdb_hash_uniform as hu
 from sparkrec.functions.hashing import hash_uniform
 from sparkrec.operators import baseline
 from sparkrec.operators.split import split_kfold, split_rows
-from sparkrec.plans.common import CURRENT_RATINGS_CTE, ratings_R, with_ctes
+from sparkrec.plans.common import CURRENT_RATINGS_CTE, stored_R, with_ctes
 from sparkrec.plans.splits import FOLDS_CTE, SEED, SPLIT_CTE
 
 # Nested sample sizes for the learning curve, smallest first.
@@ -19,7 +19,7 @@ SIZE_FRACTIONS = [0.001, 0.01, 0.1, 1.0]
 
 
 def split_R(spark: SparkSession, base_dir: str, train: float = 0.8) -> DataFrame:
-    return split_rows(ratings_R(spark, base_dir), "user_id", "movie_id", train, SEED)
+    return split_rows(stored_R(spark, base_dir), "user_id", "movie_id", train, SEED)
 
 
 def user_biases(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def rmse_mean_imputed(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Needs only sums over R; the users x movies grid is never built.
     """
-    R = ratings_R(spark, base_dir)
+    R = stored_R(spark, base_dir)
     mu = R.agg(F.avg("rating")).scalar()
     d = F.col("rating") - mu
     agg = R.agg(
@@ -143,7 +143,7 @@ FROM R
 
 def baseline_spread(spark: SparkSession, base_dir: str) -> DataFrame:
     """RMS gap between baseline predictions and the mean over the full grid, from bias moments."""
-    R = ratings_R(spark, base_dir)
+    R = stored_R(spark, base_dir)
     mu = R.agg(F.avg("rating")).scalar()
     bu = R.groupBy("user_id").agg((F.avg("rating") - mu).alias("b")).agg(
         F.avg(F.col("b") * F.col("b")).alias("bu2"), F.avg("b").alias("bu")
@@ -183,7 +183,7 @@ def fold_summary(per_fold: DataFrame, metrics: list[str], by: list[str] | None =
 
 def baseline_cross_validation(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
     """k-fold cross-validated RMSE and MAE of the bias baseline, with mean and deviation."""
-    rows = split_kfold(ratings_R(spark, base_dir), "user_id", "movie_id", k, SEED)
+    rows = split_kfold(stored_R(spark, base_dir), "user_id", "movie_id", k, SEED)
     scored = baseline.fold_complement_predictions(rows, "user_id", "movie_id", "fold")
     err = F.col("prediction") - F.col("rating")
     per_fold = scored.groupBy("fold").agg(
@@ -223,7 +223,7 @@ def baseline_across_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     fraction whose sample holds it (about 1.11 copies per row), and the
     sample becomes one more grouping key of the baseline fit.
     """
-    R = ratings_R(spark, base_dir)
+    R = stored_R(spark, base_dir)
     u_size = hash_uniform(SEED, "size", "user_id", "movie_id")
     fractions = F.array(*[F.lit(f) for f in SIZE_FRACTIONS])
     tagged = (

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkrec.operators.reshape import joke_cells
+from sparkrec.session import new_work_path
 from sparkrec.sources.rating_log import current_ratings
 from sparkrec.sources.tables import read_table
 
@@ -33,6 +34,18 @@ def ratings_R(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_R(spark, base_dir).select("user_id", "movie_id", "rating")
 
 
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """The table written once to the shared work folder and read back, for plans that use it several times."""
+    path = new_work_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def stored_R(spark: SparkSession, base_dir: str) -> DataFrame:
+    """user_id, movie_id, rating of R, folded from the raw log once."""
+    return stored(ratings_R(spark, base_dir), "current-ratings")
+
+
 def joke_J(spark: SparkSession, base_dir: str) -> DataFrame:
     """J: user_key, joke_key, rating (mean of a cell's distinct values)."""
     return joke_cells(load(spark, base_dir, "joke_ratings"))
@@ -82,5 +95,7 @@ __all__ = [
     "load",
     "movies",
     "ratings_R",
+    "stored",
+    "stored_R",
     "with_ctes",
 ]

@@ -2,6 +2,7 @@
 
 import pytest
 
+from sparkrec.operators.factorization import dense_index
 from sparkrec.plans import ingest, joke_models, matrix_cells, profiling, streams
 from sparkrec.plans.common import current_R, load
 from tests.fixtures import write_small_tables
@@ -60,3 +61,13 @@ def test_chosen_cells_of_the_small_matrix(spark, tmp_path):
 def test_popular_lists_are_full_however_many_jokes_are_known(spark):
     ranked = joke_models.popular_ranking(joke_models.scheme(spark, data_dir("odd")), 10)
     assert ranked.groupBy("user_key").count().where("count != 10").count() == 0
+
+
+def test_ids_are_numbered_without_gaps_when_exchanges_are_not_reused(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ids = spark.range(0, 600_000, 2).selectExpr("id * 7 AS movie_id")
+        row = dense_index(spark, ids, "movie_id", "gapless").selectExpr("min(idx)", "max(idx)", "count(DISTINCT idx)").first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(row) == (0, 299_999, 300_000)
