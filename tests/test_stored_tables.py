@@ -5,6 +5,7 @@ import pytest
 from sparkrec.operators.factorization import dense_index
 from sparkrec.plans import ingest, joke_models, matrix_cells, profiling, streams
 from sparkrec.plans.common import current_R, load
+from sparkrec.sources.files import read_csv_exact, write_csv_exact
 from tests.fixtures import write_small_tables
 from tests.helpers import data_dir
 
@@ -71,3 +72,11 @@ def test_ids_are_numbered_without_gaps_when_exchanges_are_not_reused(spark):
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
     assert tuple(row) == (0, 299_999, 300_000)
+
+
+def test_exported_csv_brings_back_any_text(spark, tmp_path):
+    texts = ['a, "b"', "back\\slash\\", "two\nlines", "cr\r\nlf\rx", " spaces ", "", "é ☕", '"', "\\N?", "end\\\"", ",", "''", "#x"]
+    table = spark.createDataFrame(list(enumerate(texts)), "n bigint, text string")
+    write_csv_exact(table, str(tmp_path / "csv"))
+    rows = read_csv_exact(spark, str(tmp_path / "csv"), table.schema).orderBy("n").collect()
+    assert [r.text for r in rows] == texts
