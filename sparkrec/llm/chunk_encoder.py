@@ -21,7 +21,7 @@ import pyarrow as pa
 
 from sparkrec.llm.text_arrays import flat_bytes, hash_ranges
 
-STORE_CHUNKS = 2_000_000
+STORE_CHUNKS = 1_000_000
 ASCII_SPACE = np.array([b in b"\t\n\v\f\r " for b in range(256)])
 SENTENCE_MARK = np.array([b in b".!?" for b in range(256)])
 
