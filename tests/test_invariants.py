@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkrec.operators.split import split_given_n, split_rows, split_users
-from sparkrec.plans import approximate, joke_models, neighbors
+from sparkrec.plans import approximate, catalogue_checks, joke_models, neighbors
 from sparkrec.plans.common import joke_J, ratings_R
 from tests.helpers import data_dir, duckdb_frame
 
@@ -98,4 +98,7 @@ def test_plans_have_no_cartesian_product_or_row_udf(spark, plan):
 def test_scan_reads_only_needed_columns(spark):
     df = ratings_R(spark, data_dir("sf0.001")).groupBy("movie_id").agg(F.count(F.lit(1)))
     text = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema" in text and "title" not in text
+    assert "ReadSchema" in text and "n_events" not in text
+    plan = catalogue_checks.check_dataset_rules(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "movie_ratings.parquet" in line]
+    assert scans and not any("received_at" in line for line in scans)

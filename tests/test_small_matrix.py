@@ -128,8 +128,8 @@ def test_singular_values_and_rank_two_cell(spark):
 
 
 @pytest.mark.parametrize("matrix, expected", [
-    ([[1, 2], [3, 4], [5, 6]], [9.5255, 0.5143]),
-    ([[1, 2, 3], [4, 5, 6], [7, 8, 9]], [16.8481, 1.0684, 0.0]),
+    ([[2, 5], [1, 4], [6, 0]], [7.4162, 5.1962]),
+    ([[4, 0, 2], [1, 5, 1], [3, 2, 7]], [9.0641, 4.4727, 2.6146]),
 ])
 def test_fully_observed_toy_matrices(spark, matrix, expected):
     cells = [(i, j, float(v)) for i, row in enumerate(matrix) for j, v in enumerate(row)]
