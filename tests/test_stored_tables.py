@@ -2,7 +2,11 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from sparkrec.operators.factorization import dense_index
+from sparkrec.operators.knn import knn_msd_predictions
+from sparkrec.operators.split import split_rows
 from sparkrec.plans import ingest, joke_models, matrix_cells, profiling, streams
 from sparkrec.plans.common import current_R, load
 from sparkrec.sources.files import read_csv_exact, write_csv_exact
@@ -80,3 +84,16 @@ def test_exported_csv_brings_back_any_text(spark, tmp_path):
     write_csv_exact(table, str(tmp_path / "csv"))
     rows = read_csv_exact(spark, str(tmp_path / "csv"), table.schema).orderBy("n").collect()
     assert [r.text for r in rows] == texts
+
+
+def test_neighbour_votes_do_not_depend_on_how_raters_are_split(spark):
+    rows = split_rows(load(spark, data_dir("sf0.001"), "movie_ratings").where("rating BETWEEN 0.5 AND 5").groupBy("user_id", "movie_id")
+                      .agg(F.max("rating").alias("rating")), "user_id", "movie_id", 0.8, 1)
+    train, test = (rows.where(F.col("part") == part).drop("part") for part in ("train", "test"))
+
+    def votes(**sizes):
+        found = knn_msd_predictions(train, test, 5, **sizes).orderBy("user_id", "movie_id").collect()
+        return [(r.user_id, r.movie_id, r.n_neighbors, round(r.prediction, 9)) for r in found]
+
+    whole = votes()
+    assert len(whole) == test.count() > 0 and whole == votes(chunk=3, block=4)
