@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from sparkrec.llm.text_arrays import flat_bytes, text_blocks
 
-#: Most texts of each language the trigram models are fitted on, chosen by a hash.
+#: Texts of each language the trigram models are fitted on.
 TRAINING_TEXTS = 2_000
 BUCKETS = 1 << 16
 #: Neighbouring trigrams depend on each other: a text counts as this many at most.
@@ -72,13 +72,13 @@ class TrigramModel:
 
 
 def fit_trigrams(texts: DataFrame, language: str = "lang", text: str = "text", rows: int = TRAINING_TEXTS) -> TrigramModel:
-    """Trigram models from at most ``rows`` labelled texts of each language."""
+    """Trigram models from about ``rows`` labelled texts of each language, drawn row by row."""
     known = texts.where(F.col(language).isNotNull() & F.col(text).isNotNull())
     sizes = known.groupBy(language).count()
     chosen = (
         known.select(F.col(language).alias("language"), F.col(text).cast("string").alias("text"))
         .join(F.broadcast(sizes.withColumnRenamed(language, "language")), "language")
-        .where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) * F.col("count") < F.lit(rows << 20)).select("language", "text")
+        .where(F.rand(7) * F.col("count") < rows).select("language", "text")
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
