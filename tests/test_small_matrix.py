@@ -124,7 +124,7 @@ def test_singular_values_and_rank_two_cell(spark):
     assert values == pytest.approx([12.021539, 4.223470, 1.930377, 0.847677], abs=1e-5)
     svd2 = fm.truncated_svd(2)
     cell = spark.createDataFrame([(1, 30, 0.0)], "user_id bigint, movie_id bigint, rating double")
-    assert reconstruct(spark, svd2, cell, "movie_id").first().prediction == pytest.approx(2.384809, abs=1e-5)
+    assert reconstruct(svd2, cell, "movie_id").first().prediction == pytest.approx(2.384809, abs=1e-5)
 
 
 @pytest.mark.parametrize("matrix, expected", [
@@ -160,33 +160,18 @@ def test_attribute_neighbours_with_frequent_tokens(spark):
     assert 1 in two and 2 not in two and two[1] == 0.0
 
 
-def test_krylov_path_agrees_with_exact_path(spark):
-    """Wide catalogues use block Krylov iteration; on a narrow matrix it must agree with the Gram path."""
+def test_singular_triplets_agree_with_a_dense_decomposition(spark):
     rng = np.random.default_rng(5)
-    # Made-up sparse ratings: 300 users, 40 items, about 30% filled.
-    cells = [(u, i, float(rng.integers(1, 11)) / 2) for u in range(300) for i in range(40) if rng.random() < 0.3]
+    # Made-up sparse ratings: 300 users, 150 items, about 30% filled; everyone rated item 0.
+    cells = [(u, i, float(rng.integers(1, 11)) / 2) for u in range(300) for i in range(150) if i == 0 or rng.random() < 0.3]
     R = spark.createDataFrame(cells, "user_id bigint, movie_id bigint, rating double")
-    fm = FilledMatrix(spark, R, "movie_id")
-    exact = fm.gram_svd(5)
-    krylov = fm.krylov_svd(5, block=10, krylov_blocks=4)
-    assert krylov.values == pytest.approx(exact.values, rel=1e-6)
-    pairs = R.limit(20)
-    a = {(r.user_id, r.movie_id): r.prediction for r in reconstruct(spark, exact, pairs, "movie_id").collect()}
-    b = {(r.user_id, r.movie_id): r.prediction for r in reconstruct(spark, krylov, pairs, "movie_id").collect()}
-    assert all(abs(a[key] - b[key]) < 1e-4 for key in a)
-
-
-def test_pair_gram_path_agrees_with_dense_gram_path(spark):
-    """Mid-size catalogues sum the Gram matrix over co-rated pairs; it must equal the dense sum."""
-    rng = np.random.default_rng(9)
-    # Made-up sparse ratings with one item rated by every user.
-    cells = [(u, 0, float(rng.integers(1, 11)) / 2) for u in range(200)]
-    cells += [(u, i, float(rng.integers(1, 11)) / 2) for u in range(200) for i in range(1, 30) if rng.random() < 0.2]
-    R = spark.createDataFrame(cells, "user_id bigint, movie_id bigint, rating double")
-    fm = FilledMatrix(spark, R, "movie_id")
-    dense, pairs = fm.gram_svd(6), fm.pair_gram_svd(6)
-    assert pairs.values == pytest.approx(dense.values, rel=1e-10)
-    cell = R.limit(15)
-    a = {(r.user_id, r.movie_id): r.prediction for r in reconstruct(spark, dense, cell, "movie_id").collect()}
-    b = {(r.user_id, r.movie_id): r.prediction for r in reconstruct(spark, pairs, cell, "movie_id").collect()}
-    assert all(abs(a[key] - b[key]) < 1e-8 for key in a)
+    filled = np.full((300, 150), np.mean([r for _, _, r in cells]))
+    for u, i, r in cells:
+        filled[u, i] = r
+    left, values, right = np.linalg.svd(filled, full_matrices=False)
+    svd = FilledMatrix(spark, R, "movie_id").truncated_svd(5)
+    assert svd.values == pytest.approx(values[:5], rel=1e-9)
+    best = (left[:, :5] * values[:5]) @ right[:5]
+    scored = reconstruct(svd, R, "movie_id").collect()
+    assert len(scored) == len(cells)
+    assert max(abs(r.prediction - best[r.user_id, r.movie_id]) for r in scored) < 1e-6
