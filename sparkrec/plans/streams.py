@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkrec.plans.common import CURRENT_RATINGS_CTE, with_ctes
 from sparkrec.session import new_work_path
+from sparkrec.sources.current_table import CurrentRatingsTable
 from sparkrec.sources.fs import is_folder
-from sparkrec.streaming.rating_stream import RatingStreamSink, run_rating_stream
+from sparkrec.streaming.rating_stream import run_rating_stream
 
 LOG_FILE = "movie_ratings.parquet"
 # Part files of a folder table that one micro-batch takes.
 FILES_PER_BATCH = 64
 
 
-def stream_rating_log(spark: SparkSession, base_dir: str, root: str) -> RatingStreamSink:
+def stream_rating_log(spark: SparkSession, base_dir: str, root: str) -> CurrentRatingsTable:
     """Consume the rating log, stored as one file or as a folder of part files."""
     path = f"{base_dir}/{LOG_FILE}"
     if is_folder(spark, path):
@@ -29,8 +30,8 @@ def stream_rating_log(spark: SparkSession, base_dir: str, root: str) -> RatingSt
 
 def stream_upsert_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current-ratings table kept up to date from the log read as a stream."""
-    sink = stream_rating_log(spark, base_dir, new_work_path(spark, "rating-stream"))
-    return sink.current().select("user_id", "movie_id", "rating", "ts")
+    table = stream_rating_log(spark, base_dir, new_work_path(spark, "rating-stream"))
+    return table.current().select("user_id", "movie_id", "rating", "ts")
 
 
 STREAM_UPSERT_RATINGS_SQL = with_ctes(CURRENT_RATINGS_CTE) + "SELECT user_id, movie_id, rating, ts FROM R"
@@ -38,8 +39,8 @@ STREAM_UPSERT_RATINGS_SQL = with_ctes(CURRENT_RATINGS_CTE) + "SELECT user_id, mo
 
 def stream_movie_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-movie count and mean over current ratings, maintained from the log stream."""
-    sink = stream_rating_log(spark, base_dir, new_work_path(spark, "movie-stats-stream"))
-    return sink.movie_stats()
+    table = stream_rating_log(spark, base_dir, new_work_path(spark, "movie-stats-stream"))
+    return table.movie_stats()
 
 
 STREAM_MOVIE_STATS_SQL = with_ctes(CURRENT_RATINGS_CTE) + """

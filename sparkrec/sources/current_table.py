@@ -1,109 +1,102 @@
-"""The current-ratings table, kept up to date by idempotent upserts.
+"""The current-ratings table, kept up to date by idempotent upserts from batches and streams.
 
-The table lives in one folder of the shared file system:
+Pairs of user and movie are hashed into a fixed number of buckets.  A batch
+rewrites only the buckets it touches, into folders of its own:
 
-    <root>/events/batch=<N>/     distinct valid events first seen in batch N
-    <root>/current/v=<N>/        full current-ratings snapshot after batch N
-    <root>/_committed/<N>        marker written once both of the above exist
+    <root>/<kind>/<batch folder>/bucket=<b>/   kind: events, current or movie_stats
+    <root>/_committed/<N>                      for every bucket, the batch folder that holds it after batch N
 
-Applying batch N reads the latest committed version below N and writes
-version N.  A batch that is applied again (after a restart, or because the
-same input arrives twice) rewrites the same folders with the same rows, and
-events already in the history are filtered out before they count, so
-n_events never double counts.  Readers see only committed versions.
+``events`` keeps each distinct valid event once, ``current`` the latest rating
+per pair, ``movie_stats`` each bucket's ratings per movie.  Readers follow the
+newest committed file, which appears in one step, so they never see half a
+batch.  A batch that was committed is skipped when it comes again, and one
+that failed half-way starts over in new folders.  Folders that no committed
+file names any more can be removed by the owner of the storage.
 """
 
 from __future__ import annotations
 
-import os
+import json
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from sparkrec.sources.fs import list_names, write_marker
+from sparkrec.sources.fs import list_names, publish_text, read_text
 from sparkrec.sources.rating_log import EVENT_COLUMNS, PAIR_KEY, valid_events
-from sparkrec.sources.tables import MOVIE_RATINGS
 
-CURRENT_SCHEMA = T.StructType([
-    T.StructField("user_id", T.LongType()),
-    T.StructField("movie_id", T.LongType()),
-    T.StructField("rating", T.DoubleType()),
-    T.StructField("ts", T.LongType()),
-    T.StructField("received_at", T.TimestampType()),
-    T.StructField("n_events", T.LongType()),
-])
+SCHEMAS = {
+    "events": "user_id bigint, movie_id bigint, rating double, ts bigint, received_at timestamp",
+    "current": "user_id bigint, movie_id bigint, rating double, ts bigint, received_at timestamp, n_events bigint",
+    "movie_stats": "movie_id bigint, n_ratings bigint, rating_sum double",
+}
 
 
 class CurrentRatingsTable:
-    """A versioned current-ratings table under ``root``."""
+    """The table under ``root``; ``buckets`` is fixed by the first batch, about one per GB of events expected."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self._markers = os.path.join(root, "_committed")
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
+        self.spark, self.root = spark, root
+        state = self._state()
+        self.buckets = state["buckets"] if state else buckets
 
     def committed_versions(self) -> list[int]:
-        return sorted(int(name) for name in list_names(self.spark, self._markers) if name.isdigit())
+        return sorted(int(name) for name in list_names(self.spark, f"{self.root}/_committed") if name.isdigit())
 
-    def _latest_below(self, version: int) -> int | None:
-        older = [v for v in self.committed_versions() if v < version]
-        return older[-1] if older else None
+    def _state(self) -> dict | None:
+        versions = self.committed_versions()
+        return json.loads(read_text(self.spark, f"{self.root}/_committed/{versions[-1]}")) if versions else None
 
-    def _snapshot(self, version: int | None) -> DataFrame:
-        if version is None:
-            return self.spark.createDataFrame([], CURRENT_SCHEMA)
-        return self.spark.read.schema(CURRENT_SCHEMA).parquet(
-            os.path.join(self.root, "current", f"v={version}")
-        )
+    def _folders(self) -> dict[str, str]:
+        state = self._state()
+        return state["folders"] if state else {}
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*PAIR_KEY), F.lit(self.buckets)).cast("int").alias("bucket")
 
-    def _history(self, below: int | None) -> DataFrame:
-        if below is None:
-            return self.spark.createDataFrame([], MOVIE_RATINGS)
-        paths = [
-            os.path.join(self.root, "events", f"batch={v}")
-            for v in self.committed_versions()
-            if v <= below
-        ]
-        return self.spark.read.schema(MOVIE_RATINGS).parquet(*paths)
+    def _read(self, kind: str, folders: dict[str, str]) -> DataFrame:
+        paths = [f"{self.root}/{kind}/{folder}/bucket={bucket}" for bucket, folder in folders.items()]
+        return self.spark.read.schema(SCHEMAS[kind]).parquet(*paths) if paths else self.spark.createDataFrame([], SCHEMAS[kind])
 
     def current(self) -> DataFrame:
-        """The latest committed snapshot."""
-        versions = self.committed_versions()
-        return self._snapshot(versions[-1] if versions else None)
+        """user_id, movie_id, rating, ts, received_at and n_events after the last committed batch."""
+        return self._read("current", self._folders())
 
-    def upsert(self, batch: DataFrame, version: int) -> None:
-        """Merge one batch of raw log rows as version ``version``."""
-        base = self._latest_below(version)
-        previous = self._snapshot(base)
-        fresh = (
-            valid_events(batch)
-            .repartition(*PAIR_KEY)
-            .dropDuplicates(EVENT_COLUMNS)
-            .join(self._history(base), EVENT_COLUMNS, "left_anti")
+    def movie_stats(self) -> DataFrame:
+        """movie_id, n_ratings and mean_rating over the current ratings."""
+        total = self._read("movie_stats", self._folders()).groupBy("movie_id").agg(
+            F.sum("n_ratings").alias("n_ratings"), F.sum("rating_sum").alias("rating_sum")
         )
-        events_path = os.path.join(self.root, "events", f"batch={version}")
-        fresh.write.mode("overwrite").parquet(events_path)
-        fresh = self.spark.read.schema(MOVIE_RATINGS).parquet(events_path)
+        return total.select("movie_id", "n_ratings", (F.col("rating_sum") / F.col("n_ratings")).alias("mean_rating"))
 
-        fresh_pairs = fresh.groupBy(*PAIR_KEY).agg(
-            F.max(F.struct("ts", "received_at", "rating")).alias("cur"),
-            F.count(F.lit(1)).alias("n_events"),
-        )
-        old_pairs = previous.select(
-            *PAIR_KEY, F.struct("ts", "received_at", "rating").alias("cur"), "n_events"
-        )
-        merged = (
-            old_pairs.unionByName(fresh_pairs)
-            .groupBy(*PAIR_KEY)
-            .agg(F.max("cur").alias("cur"), F.sum("n_events").alias("n_events"))
-            .select(
-                *PAIR_KEY,
-                F.col("cur.rating").alias("rating"),
-                F.col("cur.ts").alias("ts"),
-                F.col("cur.received_at").alias("received_at"),
-                F.col("n_events").cast("bigint").alias("n_events"),
-            )
-        )
-        merged.write.mode("overwrite").parquet(os.path.join(self.root, "current", f"v={version}"))
-        write_marker(self.spark, os.path.join(self._markers, str(version)))
+    def upsert(self, batch: DataFrame, version: int) -> None:
+        """Merge raw log rows as batch ``version``; batches come in ascending order."""
+        if version in self.committed_versions():
+            return
+        folders = self._folders()
+        fresh = valid_events(batch)
+        touched = [str(row.bucket) for row in fresh.select(self._bucket()).distinct().collect()]
+        if touched:
+            known = self._read("events", {bucket: folders[bucket] for bucket in touched if bucket in folders})
+            folder = f"{version}-{uuid.uuid4().hex[:12]}"
+            self._write("events", folder, len(touched), known.unionByName(fresh).select("*", self._bucket()),
+                        lambda rows: rows.dropDuplicates(["bucket", *EVENT_COLUMNS]))
+            self._write("current", folder, len(touched), self._written("events", folder), latest_ratings)
+            self._write("movie_stats", folder, len(touched), self._written("current", folder), lambda rows: rows.groupBy(
+                "bucket", "movie_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("rating_sum")))
+            folders = folders | dict.fromkeys(touched, folder)
+        publish_text(self.spark, f"{self.root}/_committed/{version}", json.dumps({"buckets": self.buckets, "folders": folders}))
+
+    def _written(self, kind: str, folder: str) -> DataFrame:
+        return self.spark.read.schema(f"{SCHEMAS[kind]}, bucket int").parquet(f"{self.root}/{kind}/{folder}")
+
+    def _write(self, kind: str, folder: str, tasks: int, rows: DataFrame, fold) -> None:
+        """Fold rows bucket by bucket: dealing them by bucket first serves the fold and the files alike."""
+        fold(rows.repartition(tasks, "bucket")).write.partitionBy("bucket").parquet(f"{self.root}/{kind}/{folder}")
+
+
+def latest_ratings(events: DataFrame) -> DataFrame:
+    """The latest of each pair's distinct events, with their number."""
+    return events.groupBy("bucket", *PAIR_KEY).agg(
+        F.max(F.struct("ts", "received_at", "rating")).alias("last"), F.count(F.lit(1)).alias("n_events")
+    ).select("bucket", *PAIR_KEY, "last.rating", "last.ts", "last.received_at", "n_events")

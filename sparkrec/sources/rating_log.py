@@ -81,16 +81,3 @@ def current_ratings(log: DataFrame) -> DataFrame:
 def current_rating_values(log: DataFrame) -> DataFrame:
     """R without n_events: user_id, movie_id, rating.  The form most models read."""
     return current_ratings(log).select(*PAIR_KEY, "rating")
-
-
-def fold_latest(events: DataFrame) -> DataFrame:
-    """Latest event per pair, as (user_id, movie_id, rating, ts, received_at).
-
-    Unlike ``current_ratings`` this does not need distinct events, because
-    a max ignores repeats.  Streaming state uses it.
-    """
-    return (
-        events.groupBy(*PAIR_KEY)
-        .agg(_latest().alias("cur"))
-        .select(*PAIR_KEY, "cur.rating", "cur.ts", "cur.received_at")
-    )

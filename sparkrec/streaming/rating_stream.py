@@ -1,22 +1,9 @@
 """Keep current ratings and per-movie statistics up to date from the rating log stream.
 
-The stream reads the log with its declared schema, drops invalid rows and
-hands each micro-batch to ``RatingStreamSink.process`` (``foreachBatch``).
-The sink keeps two versioned tables under its root folder:
-
-    current/v=<N>       one latest valid rating per (user_id, movie_id)
-    movie_stats/v=<N>   n_ratings, rating_sum per movie over current ratings
-    _committed/<N>      written after both tables of batch N exist
-
-Batch N is always computed from the latest committed version below N, so a
-batch replayed after a restart rewrites exactly the same version: nothing is
-lost or applied twice.  The streaming checkpoint records which input files
-each batch covered.
-
-The latest rating of a pair is a max over (ts, received_at, rating), which
-ignores repeated rows and lets a late, older row change nothing.  Movie
-statistics change only where a pair's current rating changes: a new pair
-adds one rating, a replaced rating adds the difference of the two values.
+The stream reads the log with its declared schema and hands each micro-batch to
+the current-ratings table, which the batch job uses as well.  The streaming
+checkpoint records which input files a batch covered, and the table skips a
+batch it has committed, so nothing is lost or applied twice after a restart.
 """
 
 from __future__ import annotations
@@ -24,103 +11,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from sparkrec.sources.fs import list_names, write_marker
-from sparkrec.sources.rating_log import EVENT_COLUMNS, PAIR_KEY, fold_latest, is_valid_rating
+from sparkrec.sources.current_table import CurrentRatingsTable
 from sparkrec.sources.tables import MOVIE_RATINGS
 
-CURRENT_SCHEMA = T.StructType([
-    T.StructField("user_id", T.LongType()),
-    T.StructField("movie_id", T.LongType()),
-    T.StructField("rating", T.DoubleType()),
-    T.StructField("ts", T.LongType()),
-    T.StructField("received_at", T.TimestampType()),
-])
-
-STATS_SCHEMA = T.StructType([
-    T.StructField("movie_id", T.LongType()),
-    T.StructField("n_ratings", T.LongType()),
-    T.StructField("rating_sum", T.DoubleType()),
-])
-
-
-class RatingStreamSink:
-    """Versioned current-ratings and movie-statistics tables fed by micro-batches."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self.markers = os.path.join(root, "_committed")
-
-    # -- versions
-
-    def committed(self) -> list[int]:
-        return sorted(int(n) for n in list_names(self.spark, self.markers) if n.isdigit())
-
-    def _path(self, table: str, version: int) -> str:
-        return os.path.join(self.root, table, f"v={version}")
-
-    def _read(self, table: str, schema: T.StructType, version: int | None) -> DataFrame:
-        if version is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self._path(table, version))
-
-    def current(self) -> DataFrame:
-        versions = self.committed()
-        return self._read("current", CURRENT_SCHEMA, versions[-1] if versions else None)
-
-    def movie_stats(self) -> DataFrame:
-        versions = self.committed()
-        stats = self._read("movie_stats", STATS_SCHEMA, versions[-1] if versions else None)
-        return stats.where(F.col("n_ratings") > 0).select(
-            "movie_id", "n_ratings", (F.col("rating_sum") / F.col("n_ratings")).alias("mean_rating")
-        )
-
-    # -- one micro-batch
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        older = [v for v in self.committed() if v < batch_id]
-        base = older[-1] if older else None
-        previous = self._read("current", CURRENT_SCHEMA, base)
-        stats = self._read("movie_stats", STATS_SCHEMA, base)
-
-        latest = fold_latest(batch.where(is_valid_rating()).select(*EVENT_COLUMNS))
-        new_key = F.struct(F.col("n.ts"), F.col("n.received_at"), F.col("n.rating"))
-        old_key = F.struct(F.col("o.ts"), F.col("o.received_at"), F.col("o.rating"))
-        changed = (
-            latest.alias("n")
-            .join(previous.alias("o"), PAIR_KEY, "left")
-            .where(F.col("o.ts").isNull() | (new_key > old_key))
-            .select(
-                *PAIR_KEY,
-                F.col("n.rating").alias("rating"), F.col("n.ts").alias("ts"),
-                F.col("n.received_at").alias("received_at"),
-                F.col("o.rating").alias("old_rating"),
-            )
-        )
-        changed = changed.persist()
-        deltas = changed.groupBy("movie_id").agg(
-            F.count_if(F.col("old_rating").isNull()).cast("bigint").alias("d_n"),
-            F.sum(F.col("rating") - F.coalesce("old_rating", F.lit(0.0))).alias("d_sum"),
-        )
-        new_stats = (
-            stats.join(deltas, "movie_id", "full")
-            .select(
-                "movie_id",
-                (F.coalesce("n_ratings", F.lit(0)) + F.coalesce("d_n", F.lit(0))).cast("bigint").alias("n_ratings"),
-                (F.coalesce("rating_sum", F.lit(0.0)) + F.coalesce("d_sum", F.lit(0.0))).alias("rating_sum"),
-            )
-        )
-        new_current = previous.join(changed.select(*PAIR_KEY), PAIR_KEY, "left_anti").unionByName(
-            changed.select(*CURRENT_SCHEMA.fieldNames())
-        )
-        new_current.write.mode("overwrite").parquet(self._path("current", batch_id))
-        new_stats.write.mode("overwrite").parquet(self._path("movie_stats", batch_id))
-        changed.unpersist()
-        write_marker(self.spark, os.path.join(self.markers, str(batch_id)))
-
 
 def rating_log_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
                       max_files_per_trigger: int = 1) -> DataFrame:
@@ -132,18 +26,18 @@ def rating_log_stream(spark: SparkSession, source_dir: str, file_glob: str | Non
 
 
 def run_rating_stream(spark: SparkSession, source_dir: str, root: str, file_glob: str | None = None,
-                      max_files_per_trigger: int = 1) -> RatingStreamSink:
+                      max_files_per_trigger: int = 1) -> CurrentRatingsTable:
     """Consume every file available now, then stop; progress is kept in ``root/_checkpoint``.
 
     Running it again with the same root resumes after the last finished batch.
     """
-    sink = RatingStreamSink(spark, root)
+    table = CurrentRatingsTable(spark, root)
     stream = rating_log_stream(spark, source_dir, file_glob, max_files_per_trigger)
     query = (
-        stream.writeStream.foreachBatch(sink.process)
+        stream.writeStream.foreachBatch(table.upsert)
         .option("checkpointLocation", os.path.join(root, "_checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return sink
+    return table

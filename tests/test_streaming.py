@@ -7,9 +7,10 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sparkrec.sources.current_table import CurrentRatingsTable
 from sparkrec.sources.rating_log import current_ratings
 from sparkrec.sources.tables import read_table
-from sparkrec.streaming.rating_stream import RatingStreamSink, run_rating_stream
+from sparkrec.streaming.rating_stream import run_rating_stream
 from tests.helpers import data_dir
 
 
@@ -39,15 +40,15 @@ def test_stream_with_restart_matches_batch(spark):
     for i in (3, 4):
         for f in _files(stage, i):
             shutil.copy(f, os.path.join(source, f"part{i}.parquet"))
-    sink = run_rating_stream(spark, source, root)
-    assert len(sink.committed()) == 4
+    table = run_rating_stream(spark, source, root)
+    assert len(table.committed_versions()) == 4
     want = current_ratings(log)
-    got = sink.current()
+    got = table.current()
     assert sorted(tuple(r) for r in got.select("user_id", "movie_id", "rating", "ts").collect()) == \
         sorted(tuple(r) for r in want.select("user_id", "movie_id", "rating", "ts").collect())
     stats_want = {r.movie_id: (r.n, r.m) for r in want.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n"), F.avg("rating").alias("m")).collect()}
-    for r in sink.movie_stats().collect():
+    for r in table.movie_stats().collect():
         n, m = stats_want.pop(r.movie_id)
         assert r.n_ratings == n and abs(r.mean_rating - m) < 1e-9
     assert not stats_want
@@ -55,9 +56,24 @@ def test_stream_with_restart_matches_batch(spark):
 
 def test_replayed_batch_is_not_applied_twice(spark):
     log = read_table(spark, data_dir("odd"), "movie_ratings")
-    sink = RatingStreamSink(spark, tempfile.mkdtemp(prefix="replay-"))
-    sink.process(log, 0)
-    before = sorted(tuple(r) for r in sink.movie_stats().collect())
-    sink.process(log, 0)
-    sink.process(log, 1)
-    assert sorted(tuple(r) for r in sink.movie_stats().collect()) == before
+    table = CurrentRatingsTable(spark, tempfile.mkdtemp(prefix="replay-"))
+    table.upsert(log, 0)
+    before = sorted(tuple(r) for r in table.movie_stats().collect())
+    table.upsert(log, 0)
+    table.upsert(log, 1)
+    assert sorted(tuple(r) for r in table.movie_stats().collect()) == before
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark):
+    log = read_table(spark, data_dir("odd"), "movie_ratings")
+    table = CurrentRatingsTable(spark, tempfile.mkdtemp(prefix="buckets-"))
+    table.upsert(log, 0)
+    # Made-up later rating of one pair.
+    newer = spark.createDataFrame([(1, 1, 4.5, 4_000_000_000, None)], log.schema)
+    table.upsert(newer, 1)
+    folders = os.listdir(os.path.join(table.root, "current"))
+    written = {f.split("-")[0]: len([b for b in os.listdir(os.path.join(table.root, "current", f)) if b.startswith("bucket=")])
+               for f in folders}
+    assert written == {"0": 16, "1": 1}
+    want = {tuple(r) for r in current_ratings(log.unionByName(newer)).collect()}
+    assert {tuple(r) for r in table.current().drop("received_at").collect()} == want
