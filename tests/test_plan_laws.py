@@ -52,6 +52,18 @@ def test_nmf_and_biased_predictions_cover_every_test_row(spark, base):
         assert stats.n == stats.p and 0.5 <= stats.lo and stats.hi <= 5.0
 
 
+def test_prediction_coverage_laws(spark, base):
+    train, test = factor_models._train_test(spark, base)
+    seen = test.join(train.select("user_id").distinct(), "user_id").join(train.select("movie_id").distinct(), "movie_id").count()
+    table = {r.model: r for r in factor_models.prediction_coverage(spark, base).collect()}
+    assert set(table) == {"baseline", "als", "biased_mf", "nmf", "knn", "svd"}
+    for name, r in table.items():
+        assert r.n_test == test.count() and r.n_predicted == (seen if name in ("als", "svd") else r.n_test)
+        assert r.n_missing == r.n_test - r.n_predicted and r.mae <= r.rmse
+    mean = train.agg(F.avg("rating")).first()[0]
+    assert table["biased_mf"].rmse < test.agg(F.sqrt(F.avg((F.col("rating") - mean) ** 2))).first()[0]
+
+
 def test_svd_values_descend_and_mean_row_has_no_gain(spark, base):
     vals = [r.singular_value for r in factor_models.movie_matrix_svd(spark, base).orderBy("index").collect()]
     assert len(vals) == 50 and all(a >= b - 1e-9 for a, b in zip(vals, vals[1:])) and vals[-1] >= 0
