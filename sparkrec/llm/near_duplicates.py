@@ -1,10 +1,10 @@
 """Near duplicates by consistent weighted sampling, verified by weighted Jaccard similarity.
 
 A text is a bag of five-word shingles, each weighing its count times an inverse
-document frequency.  Improved consistent weighted sampling draws 64 shingles per
-text so that two texts agree in a draw with the probability of their weighted
-similarity; each shingle takes part in the one draw its hash names, and a draw
-without shingles borrows another's.  Bands of four draws put texts into buckets.
+document frequency.  Consistent weighted sampling draws 64 shingles per text so that two
+texts agree in a draw with the probability of their weighted similarity.  Every
+occurrence of a shingle takes part in every draw, so repeated lines count in full.
+Bands of four draws put texts into buckets.
 
 Every member of a bucket is first compared with one leader.  Texts that verified
 links join need no further comparison, which settles most groups of near copies at
@@ -31,7 +31,8 @@ from sparkrec.llm.text_arrays import NONSPACE_BYTES, Words, flat_bytes, mix, row
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 DRAWS, BANDS = 64, 16
-#: Pairs that agree in fewer draws are not verified; a pair of similarity 0.8 falls below once in 30,000 times.
+#: Pairs that agree in fewer draws are not verified.  A pair of similarity 0.8 falls below once in 7,900 times,
+#: and meets in no band once in 4,600 times.
 LEAST_AGREEMENT = 0.6
 #: Shingles are counted in this many cells.  A cell holds little beside a shingle found in many texts.
 FREQUENCY_CELLS = 1 << 17
@@ -82,38 +83,33 @@ def shingle_weights(texts: DataFrame) -> np.ndarray:
     return 1 - np.log(np.clip(share, LEVEL_SHARE, 1))
 
 
-def uniform(shingle: np.ndarray, number: int) -> np.ndarray:
-    """A reproducible uniform in (0, 1) for every shingle."""
-    return ((mix(shingle ^ np.uint64(number * 0x632BE59BD9B4E019 % (1 << 64))) >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)
-
-
-_BORROW_ORDER = np.argsort(np.random.default_rng(7).random((DRAWS, DRAWS)), axis=1)
-
-
-def draw_samples(shingle: np.ndarray, text: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
-    """Weighted samples of every text, texts x DRAWS; zeros for a text without words."""
-    r = -np.log(uniform(shingle, 1) * uniform(shingle, 2))
-    c = -np.log(uniform(shingle, 3) * uniform(shingle, 4))
-    beta = uniform(shingle, 5)
-    step = np.floor(np.log(weight) / r + beta)
-    value = np.log(c) - r * (step - beta) - r
-    slot = text * DRAWS + (shingle & np.uint64(DRAWS - 1)).astype(np.int64)
-    order = np.lexsort((value, slot))
-    slot = slot[order]
-    least = order[np.concatenate([[True], slot[1:] != slot[:-1]])] if len(order) else order
-    samples = np.zeros(texts * DRAWS, np.uint32)
-    drawn = np.zeros(texts * DRAWS, bool)
-    at = text[least] * DRAWS + (shingle[least] & np.uint64(DRAWS - 1)).astype(np.int64)
-    samples[at] = mix(shingle[least] + step[least].astype(np.int64).astype(np.uint64)) >> np.uint64(32)
-    drawn[at] = True
-    samples, drawn = samples.reshape(texts, DRAWS), drawn.reshape(texts, DRAWS)
-    short = np.flatnonzero(~drawn.all(1) & drawn.any(1))
-    if len(short):
-        own, has = samples[short], drawn[short]
-        for k in range(DRAWS):
-            lender = _BORROW_ORDER[k][has[:, _BORROW_ORDER[k]].argmax(1)]
-            samples[short, k] = np.where(has[:, k], own[:, k], own[np.arange(len(short)), lender])
-    return samples
+def occurrences(shingle: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A feature for every occurrence, the n-th of a shingle being the same in every text, and the index of its shingle."""
+    number = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return mix(np.repeat(shingle, count) ^ mix(number.astype(np.uint64))), np.repeat(np.arange(len(shingle)), count)
+
+
+def draw_samples(feature: np.ndarray, text: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
+    """Weighted samples of every text, texts x DRAWS; zeros for a text without words.
+
+    A feature, whose weight is the same in every text, emits points at random times
+    at the rate of its weight, and each point falls into a random draw.  A draw takes
+    the feature of its earliest point.  Features go on until all later points of
+    theirs come too late for every draw of the text.
+    """
+    earliest, samples = np.full(texts * DRAWS, np.inf), np.zeros(texts * DRAWS, np.uint32)
+    time, turn = np.zeros(len(feature)), 0
+    while len(feature):
+        turn += 1
+        point = mix(feature ^ np.uint64(turn * 0x632BE59BD9B4E019 % (1 << 64)))
+        time = time - np.log(((point >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)) / weight
+        draw = text * DRAWS + (point & np.uint64(DRAWS - 1)).astype(np.int64)
+        np.minimum.at(earliest, draw, time)
+        first = np.flatnonzero(time == earliest[draw])
+        samples[draw[first]] = feature[first] >> np.uint64(32)
+        going = np.flatnonzero(time < earliest.reshape(texts, DRAWS).max(1)[text])
+        feature, text, weight, time = feature[going], text[going], weight[going], time[going]
+    return samples.reshape(texts, DRAWS)
 
 
 def sketch_texts(texts: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -123,7 +119,8 @@ def sketch_texts(texts: DataFrame, weights: np.ndarray) -> DataFrame:
         for batch in batches:
             for block in text_blocks(batch, "text"):
                 shingle, text, count = counted(*shingles_of(block.column("text")))
-                samples = draw_samples(shingle, text, count * weights[cell_of(shingle)], block.num_rows)
+                feature, of = occurrences(shingle, count)
+                samples = draw_samples(feature, text[of], weights[cell_of(shingle)][of], block.num_rows)
                 bag = [np.zeros(block.num_rows, np.uint64) for _ in range(2)]
                 for i, total in enumerate(bag):
                     np.add.at(total, text, mix(shingle * np.uint64(2 * i + 1) + count.astype(np.uint64)))
@@ -158,10 +155,10 @@ def links_between(left: pa.Table, right: pa.Table, weights: np.ndarray) -> pa.Ta
     for side in (left, right):
         shingle, text, count = counted(*shingles_of(side.column("text").combine_chunks()))
         totals.append(np.bincount(text, count * weights[cell_of(shingle)], side.num_rows))
-        occurrence = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        features.append(mix(np.repeat(shingle, count) ^ mix(occurrence.astype(np.uint64))))
-        texts.append(np.repeat(text, count))
-        weight.append(np.repeat(weights[cell_of(shingle)], count))
+        feature, of = occurrences(shingle, count)
+        features.append(feature)
+        texts.append(text[of])
+        weight.append(weights[cell_of(shingle)][of])
     known, column = np.unique(np.concatenate(features), return_inverse=True)
     columns = np.split(column, [len(features[0])])
     on_both = np.flatnonzero(np.logical_and(*(np.bincount(c, minlength=len(known)) for c in columns)))

@@ -95,6 +95,22 @@ def test_samples_agree_as_often_as_texts_are_similar():
     assert abs(np.mean(hits) - 1500 / 2000) < 0.06
 
 
+def test_samples_follow_the_weights_of_short_texts():
+    rng = np.random.default_rng(2)
+    shared, own = rng.integers(0, 1 << 63, (300, 10), dtype=np.uint64), rng.integers(0, 1 << 63, (2, 300, 4), dtype=np.uint64)
+    weight, text = np.tile([3.0] * 10 + [1.0] * 4, 300), np.repeat(np.arange(300), 14)
+    a, b = (near_duplicates.draw_samples(np.hstack([shared, x]).ravel(), text, weight, 300) for x in own)
+    assert abs((a == b).mean() - 30 / 38) < 0.02
+
+
+def test_long_repeated_lines_make_near_copies(spark, folder):
+    """Made-up texts: one line 200 times, after an introduction that differs from text to text."""
+    line = " ".join(f"line{i}" for i in range(20))
+    texts = [" ".join([*(f"intro{n}x{i}" for i in range(100)), *[line] * 200]) for n in range(12)]
+    found = near_duplicates.find_near_duplicates(spark.createDataFrame(list(enumerate(texts)), DOCUMENTS), folder).collect()
+    assert {r.class_id for r in found} == {0}
+
+
 def test_components_of_a_chain_a_star_and_a_pair(spark, folder):
     links = [(i, i + 1) for i in range(1, 30)] + [(100, i) for i in range(101, 120)] + [(50, 60)]
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"), folder).collect()
