@@ -36,8 +36,8 @@ DRAWS, BANDS = 64, 16
 LEAST_AGREEMENT = 0.6
 #: Shingles are counted in this many cells.  A cell holds little beside a shingle found in many texts.
 FREQUENCY_CELLS = 1 << 17
-#: Shingles in a smaller share of the texts weigh as if they had this share.  So only wording common
-#: to the whole corpus weighs less, and a large group of near copies keeps the weight of its own text.
+#: Shingles in a smaller share of the texts weigh as if they had this share, so only wording common
+#: to the whole corpus weighs less.
 LEVEL_SHARE = 0.1
 #: Pairs of a bucket with more members are compared in blocks.
 SMALL_BUCKET = 32
@@ -63,26 +63,50 @@ def cell_of(shingle: np.ndarray) -> np.ndarray:
     return (shingle >> np.uint64(40)).astype(np.int64) % FREQUENCY_CELLS
 
 
-def shingle_weights(texts: DataFrame) -> np.ndarray:
-    """Inverse document frequency of every cell, from all texts."""
+def shingle_weights(texts: DataFrame, folder: str) -> np.ndarray:
+    """Inverse document frequency of every cell, over the distinct texts.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, texts_seen = np.zeros(FREQUENCY_CELLS, np.int64), 0
+    A group of near copies counts as one text, so wording of its own keeps its
+    full weight however large the group is.  Only texts with common wording are
+    grouped for this, by their plain similarity.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(FREQUENCY_CELLS, np.int64)
         for batch in batches:
-            texts_seen += batch.num_rows
             for block in text_blocks(batch, "text"):
-                shingle, text, _ = counted(*shingles_of(block.column("text")))
-                total += np.bincount(cell_of(shingle), minlength=FREQUENCY_CELLS)
+                total += np.bincount(cell_of(counted(*shingles_of(block.column("text")))[0]), minlength=FREQUENCY_CELLS)
         at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([np.append(at, -1), np.append(total[at], texts_seen)], ["cell", "n"])
+        yield pa.RecordBatch.from_arrays([at, total[at]], ["cell", "n"])
 
-    found = texts.select("text").mapInArrow(run, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    cell, n = found.column("cell").to_numpy(), found.column("n").to_numpy()
+    found = texts.select("text").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    distinct = texts.agg(F.count_distinct(F.xxhash64("text"))).first()[0]
+    common = np.zeros(FREQUENCY_CELLS, bool)
+    common[found.column("cell").to_numpy()] = found.column("n").to_numpy() > LEVEL_SHARE * distinct
     share = np.zeros(FREQUENCY_CELLS)
-    share[cell[cell >= 0]] = n[cell >= 0] / max(1, n[cell < 0].sum())
+    if common.any():
+        path = os.path.join(folder, "common-wording")
+        texts.mapInArrow(lambda batches: _holders(batches, common), "key bigint, text string, cells array<int>").write.parquet(path)
+        holders = texts.sparkSession.read.parquet(path)
+        groups = _Search(holders.select("key", "text"), os.path.join(folder, "common-groups"), np.ones(FREQUENCY_CELLS)).classes()
+        one_each = holders.join(groups.where("key = class_id").select("key"), "key", "left_semi")
+        held = one_each.select(F.explode("cells").alias("cell")).groupBy("cell").count().toArrow()
+        share[held.column("cell").to_numpy()] = held.column("count").to_numpy() / distinct
     return 1 - np.log(np.clip(share, LEVEL_SHARE, 1))
 
 
+def _holders(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Texts that hold common cells, and which."""
+    for batch in batches:
+        for block in text_blocks(batch, "text"):
+            shingle, text, _ = counted(*shingles_of(block.column("text")))
+            cell = cell_of(shingle)
+            text, cell = np.divmod(np.unique((text * FREQUENCY_CELLS + cell)[common[cell]]), FREQUENCY_CELLS)
+            rows, first = np.unique(text, return_index=True)
+            cells = pa.ListArray.from_arrays(pa.array(np.append(first, len(text)), pa.int32()), pa.array(cell, pa.int32()))
+            yield pa.RecordBatch.from_arrays([block.column("key").take(rows), block.column("text").take(rows), cells], ["key", "text", "cells"])
+
+
 def occurrences(shingle: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A feature for every occurrence, the n-th of a shingle being the same in every text, and the index of its shingle."""
     number = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
@@ -187,9 +211,8 @@ def links_between(left: pa.Table, right: pa.Table, weights: np.ndarray) -> pa.Ta
 class _Search:
     """Tables of one run, all written under its folder."""
 
-    def __init__(self, texts: DataFrame, folder: str):
-        self.spark, self.folder = texts.sparkSession, folder
-        self.weights = shingle_weights(texts)
+    def __init__(self, texts: DataFrame, folder: str, weights: np.ndarray):
+        self.spark, self.folder, self.weights = texts.sparkSession, folder, weights
         self.sketches = self.write(sketch_texts(texts, self.weights), "sketches")
         self.copies = self.sketches.groupBy("bag1", "bag2").agg(F.min("key").alias("first"))
         distinct = self.sketches.join(self.copies.select(F.col("first").alias("key")), "key", "left_semi")
@@ -280,6 +303,13 @@ class _Search:
         more = self.verified(pairs, "small-buckets").unionByName(self.across_blocks(rows.where(F.col("members") > SMALL_BUCKET)))
         return connected_components(links.unionByName(more), os.path.join(self.folder, "components"))
 
+    def classes(self) -> DataFrame:
+        """Every key with the smallest key of its class and of its copies."""
+        rows = self.sketches.select("key", "bag1", "bag2").join(self.copies, ["bag1", "bag2"])
+        return rows.join(self.components().withColumnRenamed("node", "first"), "first", "left").select(
+            "key", F.coalesce("component", "first").alias("class_id"), F.col("first").alias("copy_of")
+        )
+
 
 def find_near_duplicates(texts: DataFrame, folder: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Class of near duplicates of every row: the key, ``class_id`` and ``copy_of``.
@@ -291,9 +321,4 @@ def find_near_duplicates(texts: DataFrame, folder: str, key: str = "doc_id", tex
     are left out.  ``folder`` takes all tables of the run and must be shared.
     """
     source = texts.select(F.col(key).cast("bigint").alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    search = _Search(source, folder)
-    found = search.components()
-    rows = search.sketches.select("key", "bag1", "bag2").join(search.copies, ["bag1", "bag2"])
-    return rows.join(found.withColumnRenamed("node", "first"), "first", "left").select(
-        F.col("key").alias(key), F.coalesce("component", "first").alias("class_id"), F.col("first").alias("copy_of")
-    )
+    return _Search(source, folder, shingle_weights(source, folder)).classes().withColumnRenamed("key", key)

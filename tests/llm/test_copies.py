@@ -59,7 +59,7 @@ def test_near_copies_match_all_pairs(spark, folder, monkeypatch, small_bucket, b
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
     texts = near_texts()
     table = spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)
-    weights = near_duplicates.shingle_weights(table.selectExpr("doc_id AS key", "coalesce(text, '') AS text"))
+    weights = near_duplicates.shingle_weights(table.selectExpr("doc_id AS key", "coalesce(text, '') AS text"), folder + "-weights")
     classes = list(range(len(texts)))
     every = pa.array([t or "" for t in texts])
     for i in range(len(texts)):
@@ -111,6 +111,25 @@ def test_long_repeated_lines_make_near_copies(spark, folder):
     assert {r.class_id for r in found} == {0}
 
 
+@pytest.mark.parametrize("edits", [0, 1])
+def test_a_large_group_keeps_links_it_would_have_in_a_small_one(spark, folder, edits):
+    """Made-up texts: 40 of 110 are one text, unchanged or with an edited word each, and one shares 0.82 of its shingles."""
+    words = [f"w{i}" for i in range(300)]
+    group = [" ".join([*words[: 7 * n], *["edited"] * edits, *words[7 * n + edits :]]) for n in range(40)]
+    near = " ".join([*words[:271], *(f"other{i}" for i in range(29))])
+    rest = [" ".join(f"t{n}x{i}" for i in range(50)) for n in range(69)]
+    table = spark.createDataFrame(list(enumerate([*group, near, *rest])), DOCUMENTS)
+    rows = {r.doc_id: r.class_id for r in near_duplicates.find_near_duplicates(table, folder).collect()}
+    assert rows == {i: 0 if i <= 40 else i for i in range(110)}
+
+
+def test_wording_common_to_different_texts_weighs_less(spark, folder):
+    texts = [" ".join([*(f"t{n}x{i}" for i in range(30)), "one line found in all texts"]) for n in range(20)]
+    weights = near_duplicates.shingle_weights(spark.createDataFrame(list(enumerate(texts)), "key bigint, text string"), folder)
+    shingle, _ = near_duplicates.shingles_of(pa.array(["one line found in all texts", "t0x0 t0x1 t0x2 t0x3 t0x4"]))
+    assert np.allclose(weights[near_duplicates.cell_of(shingle)], [1, 1, 1 - np.log(0.1)])
+
+
 def test_components_of_a_chain_a_star_and_a_pair(spark, folder):
     links = [(i, i + 1) for i in range(1, 30)] + [(100, i) for i in range(101, 120)] + [(50, 60)]
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"), folder).collect()
