@@ -1,6 +1,7 @@
-"""Exact duplicates through an extendible-hash index on shared files.
+"""Exact duplicates by grouping, stored in an extendible-hash index on shared files.
 
-The index holds one entry per distinct text.  Its directory maps the leading
+Grouping by hash and text finds the copies; the index keeps the groups and
+holds one entry per distinct text.  Its directory maps the leading
 bits of a text's hash to a bucket; where a bucket would be overfull the
 directory uses one more bit, until every bucket fits or the deepest level is
 reached.  The counts under every prefix give that end state in one pass, so no
