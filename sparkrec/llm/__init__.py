@@ -12,6 +12,9 @@ Each module holds one operator that takes DataFrames and returns DataFrames:
 - ``packing``: order-preserving packing of documents into training windows
 - ``exact_duplicates``: exact duplicates through an extendible-hash index
 - ``top_products``: exact top-k inner products
+- ``ranked_search``: the best documents for each item, from a K2-treap
+- ``collocations``: phrases of words that belong together, by Toivonen's algorithm
+- ``text_scoring``: language-model scores by prediction by partial matching
 
 ``queries`` applies them to the tables of a data folder.
 """

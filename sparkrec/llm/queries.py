@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrec.llm import bpe, exact_duplicates, language, near_duplicates, packing, quality, sharding, token_records, top_products
+from sparkrec.llm import bpe, collocations, exact_duplicates, language, near_duplicates, packing, quality, ranked_search, sharding, text_scoring, token_records, top_products
 from sparkrec.session import new_work_path
 
 
@@ -108,3 +108,24 @@ def record_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class of near duplicates of every document."""
     return near_duplicates.find_near_duplicates(table(spark, base_dir, "documents"), new_work_path(spark, "near-duplicates"))
+
+
+def text_log_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of every document, from byte contexts learnt on four fifths of them.
+
+    The held-out fifth has remainder 1, so it is another one than the classifier's.
+    """
+    held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "utf-8")) % 5 == 1
+    scored = text_scoring.score_texts(table(spark, base_dir, "documents"), ~held_out, new_work_path(spark, "text-scores"))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def collocations_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most belong together."""
+    return collocations.find_collocations(table(spark, base_dir, "documents"), new_work_path(spark, "collocations"))
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    items = table(spark, base_dir, "benchmark")
+    return ranked_search.search(table(spark, base_dir, "documents"), items, new_work_path(spark, "ranked-search"))

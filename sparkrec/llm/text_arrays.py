@@ -103,7 +103,7 @@ class Words:
             starts = np.sort(np.concatenate([starts, open_cut]))
             ends = np.sort(np.concatenate([ends, open_cut]))
         self.hashes = hash_ranges(data, starts, ends)
-        self.lengths = ends - starts
+        self.starts, self.lengths = starts, ends - starts
         self.bounds = np.searchsorted(starts, offsets)  # words of text i: bounds[i] to bounds[i + 1]
         self.text = np.repeat(np.arange(len(offsets) - 1), np.diff(self.bounds))
 
@@ -129,3 +129,5 @@ class Words:
 WORD_BYTES = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 #: Everything but white space and control characters.
 NONSPACE_BYTES = np.array([b > 32 and b != 127 for b in range(256)])
+#: Each byte with A-Z in lower case.
+LOWER_BYTES = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
