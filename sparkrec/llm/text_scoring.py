@@ -32,7 +32,7 @@ from sparkrec.llm.text_arrays import LOWER_BYTES, Words, flat_bytes, text_blocks
 #: Bytes of context; a run of one more byte must fit 63 bits.
 ORDER = 5
 #: Bytes of text in a block, on average.
-BLOCK_TEXT = 16 << 20
+BLOCK_TEXT = 24 << 20
 SPACE, END = 32, 10
 #: Words hold everything but these bytes, so SPACE and END can separate them.
 WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
