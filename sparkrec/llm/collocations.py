@@ -31,6 +31,8 @@ SAMPLE_SHARE = 0.25
 LOWERED = 0.8
 #: Bits for the proposals, as a power of two: 8 MB, whatever the corpus holds.
 FILTER_BITS = 26
+#: Parts in which the phrases of a language are ranked first.
+LANGUAGE_PARTS = 64
 #: Codes that a task gathers before it counts them.
 GATHERED = 4_000_000
 
@@ -249,5 +251,9 @@ def find_collocations(
         "lang", F.concat_ws(" ", "phrase", "end").alias("phrase"), "a", F.when(early, F.col("l1")).otherwise(F.col("l2")).alias("l"),
         F.when(early, F.col("r1")).otherwise(F.col("r2")).alias("r"), "n", F.least("score1", "score2").alias("score"),
     ))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    return scored.withColumn("rank", rank).where(F.col("rank") <= top).select("lang", F.col("rank").cast("bigint"), "phrase", "a", "l", "r", "n", "score")
+    # The best of each language are among the best of its parts, so no task sorts a whole language.
+    part, best_first = F.pmod(F.xxhash64("phrase"), F.lit(LANGUAGE_PARTS)), (F.desc("score"), F.desc("a"), F.asc("phrase"))
+    scored = scored.withColumn("part", part)
+    for group in (["lang", "part"], ["lang"]):
+        scored = scored.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*best_first))).where(F.col("rank") <= top)
+    return scored.select("lang", F.col("rank").cast("bigint"), "phrase", "a", "l", "r", "n", "score")
