@@ -44,6 +44,15 @@ LEFT JOIN J c ON c.user_key = u.user_key AND c.joke_key = jk.joke_key
 """
 
 
+def strict_joke_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The closed panel's ratings as one row per member and one column per joke, for exports that need one rating per cell.
+
+    A joke that a member was told twice fails the job rather than being averaged.
+    """
+    keys = sorted(r.joke_key for r in load(spark, base_dir, "jokes").select("joke_key").collect())
+    return reshape.pivot_strict(load(spark, base_dir, "joke_panel"), "user_key", "joke_key", keys)
+
+
 def joke_ratings_centered(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ratings minus the user's mean rating, keeping the mean for the inverse."""
     return reshape.normalize_center(joke_J(spark, base_dir), "user_key").select(

@@ -47,6 +47,13 @@ JOKE_RATINGS = T.StructType([
     T.StructField("rating", T.DoubleType()),
 ])
 
+JOKE_PANEL = T.StructType([
+    T.StructField("rating_id", T.LongType()),
+    T.StructField("user_key", T.StringType()),
+    T.StructField("joke_key", T.StringType()),
+    T.StructField("rating", T.DoubleType()),
+])
+
 RATING_LINES = T.StructType([
     T.StructField("line_no", T.LongType()),
     T.StructField("raw_line", T.StringType()),
@@ -58,6 +65,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "movie_details": MOVIE_DETAILS,
     "jokes": JOKES,
     "joke_ratings": JOKE_RATINGS,
+    "joke_panel": JOKE_PANEL,
     "rating_lines": RATING_LINES,
 }
 

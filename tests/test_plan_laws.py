@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sparkrec.plans import approximate, factor_models, joke_models
+from sparkrec.plans import approximate, factor_models, joke_models, splits
 from sparkrec.plans.common import ratings_R
 from tests.helpers import data_dir
 
@@ -98,3 +98,11 @@ def test_movie_model_accuracy_laws(spark, base):
         assert 0 < r.coverage <= 1 and r.mae <= r.rmse + 1e-12 and r.mse == pytest.approx(r.rmse ** 2)
         if name != "als":
             assert r.n_scored == r.n_test
+
+
+def test_the_strict_matrix_holds_every_panel_rating(spark):
+    base = data_dir("sf0.001")
+    matrix = splits.strict_joke_matrix(spark, base)
+    cells = matrix.unpivot(["user_key"], matrix.columns[1:], "joke_key", "rating").where("rating is not null")
+    panel = spark.read.parquet(f"{base}/joke_panel.parquet").where("rating is not null").select("user_key", "joke_key", "rating")
+    assert len(matrix.columns) == 101 and panel.count() == cells.count() and panel.exceptAll(cells).isEmpty()
