@@ -9,6 +9,7 @@ few coordinates; a low one leaves only candidates out that are too short.  What
 remains is verified by the full product.
 
 Queries and candidates meet in cells of a grid, so a task holds one block of each.
+After the first bucket, only cells in which some query can still win are sent.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ QUERY_ROWS = 1024
 #: From this cosine on, candidates are bounded by coordinates rather than by length alone.
 COORDINATE_COSINE = 0.3
 NO_SCORE = -(1 << 62)
+#: Sums of products are exact in doubles while the product of both lengths stays below this.
+EXACT = float(1 << 52)
 RESULT = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -35,7 +38,7 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     """Rows of a list column, shorter ones filled up with zeros."""
     vectors = vectors.combine_chunks()
     sizes = pc.list_value_length(vectors).to_numpy(zero_copy_only=False).astype(np.int64)
-    out = np.zeros((len(sizes), width))
+    out = np.zeros((len(sizes), width), np.int64)
     row = np.repeat(np.arange(len(sizes)), sizes)
     out[row, np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = vectors.flatten().to_numpy(zero_copy_only=False)
     return out
@@ -46,8 +49,12 @@ def search_block(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The k best candidates of one bucket for each query, of those that reach its score to beat.
 
-    Returns query positions, candidate positions and scores.
+    All numbers are integers.  Doubles only serve to leave candidates out, and for
+    products so small that they are exact there too.  Returns query
+    positions, candidate positions and scores.
     """
+    whole_queries, whole_vectors, least = queries, vectors, to_beat
+    queries, vectors, to_beat = queries.astype(float), vectors.astype(float), np.where(to_beat > NO_SCORE, to_beat, -np.inf)
     query_length, length = np.linalg.norm(queries, axis=1), np.linalg.norm(vectors, axis=1)
     slack = 1 + 1e-9  # rounding never prunes a product that reaches the threshold
     most = query_length * length.max(initial=0.0)
@@ -56,6 +63,7 @@ def search_block(
     left = np.flatnonzero(cosine <= slack)
     if not len(left) or not len(vectors):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    whole_queries, least = whole_queries[left], least[left]
     queries, query_length, to_beat, cosine = queries[left], query_length[left], to_beat[left], cosine[left]
     bound = np.outer(query_length, length)
     by_coordinate = cosine >= COORDINATE_COSINE
@@ -68,14 +76,14 @@ def search_block(
     open_pair = bound + 1e-9 * np.abs(bound) + 1e-6 >= to_beat[:, None]
     open_pair &= query_ids[left][:, None] != vec_ids[None, :]
     score = np.full(open_pair.shape, NO_SCORE)
-    if open_pair.mean() > 0.05:
+    if query_length.max() * length.max() < EXACT and open_pair.mean() > 0.05:
         score[open_pair] = np.rint(queries @ vectors.T)[open_pair]
     else:
         q, c = np.nonzero(open_pair)
         for a in range(0, len(q), 1 << 16):
             part = slice(a, a + (1 << 16))
-            score[q[part], c[part]] = np.rint(np.einsum("ij,ij->i", queries[q[part]], vectors[c[part]]))
-    score[score < to_beat[:, None]] = NO_SCORE
+            score[q[part], c[part]] = np.einsum("ij,ij->i", whole_queries[q[part]], whole_vectors[c[part]])
+    score[score < least[:, None]] = NO_SCORE
     order = np.argsort(vec_ids, kind="stable")  # among equal scores the smaller id comes first
     score = score[:, order]
     if score.shape[1] > k:
@@ -97,7 +105,7 @@ def _search(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
             return pa.table({name: pa.array([], pa.int64()) for name in ("query_id", "vec_id", "score")})
         width = max(pc.max(pc.list_value_length(t.column(c))).as_py() for t, c in ((left, "asked"), (right, "vector")))
         query_ids, vec_ids = left.column("query_id").to_numpy(), right.column("vec_id").to_numpy()
-        to_beat = pc.fill_null(left.column("to_beat").cast(pa.float64()), -np.inf).to_numpy()
+        to_beat = pc.fill_null(left.column("to_beat"), NO_SCORE).to_numpy()
         asked, vectors = _matrix(left.column("asked"), width), _matrix(right.column("vector"), width)
         q, c, score = search_block(asked, query_ids, to_beat, vectors, vec_ids, k)
         return pa.table({"query_id": query_ids[q], "vec_id": vec_ids[c], "score": score})
@@ -120,7 +128,7 @@ def top_products(embeddings: DataFrame, is_query: Column, folder: str, k: int =
     are left out.  ``folder`` takes the first results and must be shared.
     """
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x.cast("double")) & (F.abs(x.cast("double")) < float("inf")))
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
     level = F.when(F.col("norm") > 0, F.floor(-F.log("norm") / -F.log(F.lit(LENGTH_RATIO)))).otherwise(F.lit(1 << 30))
     rows = (
         embeddings.where(F.col(key).isNotNull() & finite)
@@ -135,24 +143,32 @@ def top_products(embeddings: DataFrame, is_query: Column, folder: str, k: int =
         rows.groupBy("level").agg(F.ceil(F.count(F.lit(1)) / BUCKET_ROWS).alias("parts"))
         .withColumn("first", F.coalesce(F.sum("parts").over(before), F.lit(0)))
     )
-    buckets, asked_rows = parts.agg(F.coalesce(F.sum("parts"), F.lit(0))).first()[0], rows.where("is_query").count()
-    blocks = max(1, -(-asked_rows // QUERY_ROWS))
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    # Levels are few: a double spans no more than some thousand tenths of length.
+    levels = parts.orderBy("level").collect()
+    blocks = max(1, -(-rows.where("is_query").count() // QUERY_ROWS))
     candidates = rows.join(F.broadcast(parts), "level").select(
-        "vec_id", "vector", (F.col("first") + F.pmod(F.xxhash64("vec_id"), "parts")).alias("bucket"), every_block.alias("block")
+        "vec_id", "vector", (F.col("first") + F.pmod(F.xxhash64("vec_id"), "parts")).cast("bigint").alias("bucket")
     )
-
-    def asked(first: int, last: int) -> DataFrame:
-        """Every query once for each bucket in the range."""
-        bucket = F.explode(F.sequence(F.lit(first), F.lit(last)).cast("array<bigint>")).alias("query_bucket")
-        block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("query_block")
-        return rows.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"), block, bucket)
-
-    no_score = F.lit(None).cast("bigint")
-    _search(asked(0, 0).withColumn("to_beat", no_score), candidates.where("bucket = 0"), k).write.parquet(os.path.join(folder, "first"))
+    asked = rows.where("is_query").select(
+        F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"), "norm", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("query_block")
+    )
+    first = asked.select("query_id", "asked", "query_block", F.lit(0).cast("bigint").alias("query_bucket"), F.lit(None).cast("bigint").alias("to_beat"))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+    _search(first, candidates.where("bucket = 0").select("*", every_block), k).write.parquet(os.path.join(folder, "first"))
     found = embeddings.sparkSession.read.parquet(os.path.join(folder, "first"))
-    if buckets > 1:
+    if sum(level.parts for level in levels) > 1:
         scores = found.groupBy("query_id").agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).alias("to_beat"))
-        found = found.unionByName(_search(asked(1, buckets - 1).join(scores, "query_id", "left"), candidates.where("bucket > 0"), k))
+        # Vectors of a level are no longer than LENGTH_RATIO ** level, so a query goes to the levels that can still reach its score.
+        deepest = F.log(F.col("to_beat") / F.col("norm")) / F.log(F.lit(LENGTH_RATIO)) + 1e-6
+        open_levels = F.size(F.filter(F.array(*(F.lit(level.level) for level in levels)), lambda x: x <= F.col("deepest")))
+        last = F.array(F.lit(0).cast("bigint"), *(F.lit(int(level.first + level.parts)).cast("bigint") for level in levels))
+        end = F.when((F.col("to_beat") > 0) & (F.col("norm") > 0), F.get(last, open_levels)).otherwise(last[len(levels)])
+        path = os.path.join(folder, "open")
+        asked.join(scores, "query_id", "left").withColumn("deepest", deepest).withColumn("end", end).where("end > 1").select(
+            "query_id", "asked", "query_block", "to_beat", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("end") - 1)).alias("query_bucket")
+        ).write.parquet(path)
+        rest = embeddings.sparkSession.read.parquet(path)
+        cells = rest.select(F.col("query_block").alias("block"), F.col("query_bucket").alias("bucket")).distinct()
+        found = found.unionByName(_search(rest, candidates.join(cells, "bucket"), k))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -118,11 +118,13 @@ def test_a_new_shard_takes_slots_only_from_full_ones(spark):
     assert len(loads) == 5 and loads.max() - loads.min() <= 220 and len(moved) <= 400 / 5 + 5 and (moved.shard == 4).mean() > 0.9
 
 
-def test_top_products_match_all_products(spark, folder, monkeypatch):
+@pytest.mark.parametrize("size", [1, 200_000])
+def test_top_products_match_all_products(spark, folder, monkeypatch, size):
+    """Also for components around a million, whose products doubles cannot hold exactly."""
     monkeypatch.setattr(top_products, "BUCKET_ROWS", 60)
     monkeypatch.setattr(top_products, "QUERY_ROWS", 7)
     rng = np.random.default_rng(0)
-    vectors = rng.normal(size=(600, 8)) * rng.lognormal(0, 1, size=(600, 1))
+    vectors = rng.normal(size=(600, 8)) * rng.lognormal(0, 1, size=(600, 1)) * size
     vectors[100:180], vectors[7] = vectors[100], 0
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(600, None), (620, [None] * 8), (640, [float("nan")] * 8), (660, [float("inf")] * 8)]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
