@@ -31,8 +31,8 @@ from sparkrec.llm.text_arrays import LOWER_BYTES, WORD_BYTES, Words, flat_bytes,
 
 #: Items asked in one pass over the documents; their terms are sent to every task.
 ITEMS_AT_ONCE = 4096
-#: Cells of a block's grid.
-BLOCK_CELLS = 2_000_000
+#: Cells of a block's grid.  Small ones pay: each block starts from the scores that those before it have reached.
+BLOCK_CELLS = 150_000
 #: Ranges that an item opens at a time before it has k documents.
 FIRST_RANGES = 32
 
@@ -129,8 +129,13 @@ def _place_in_item(item: np.ndarray, *order: np.ndarray) -> np.ndarray:
     return place
 
 
-def best_columns(treap: Treap, item_terms: np.ndarray, item_sizes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k columns of each item with the greatest sums over its rows: item, column, sum.  Ties go to the first column."""
+def best_columns(
+    treap: Treap, item_terms: np.ndarray, item_sizes: np.ndarray, k: int, to_beat: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k columns of each item with the greatest sums over its rows: item, column, sum.  Ties go to the first column.
+
+    Columns that do not reach an item's ``to_beat`` may be missing.
+    """
     items = len(item_sizes)
     root = len(treap.greatest) - 1
     inside = item_terms >> treap.depth == 0  # other rows are empty
@@ -142,7 +147,7 @@ def best_columns(treap: Treap, item_terms: np.ndarray, item_sizes: np.ndarray, k
     if treap.depth == 0:  # one cell
         waiting.bound = treap.greatest[root] * waiting.sizes
     found = waiting.take(waiting.level == 0)
-    to_beat = np.zeros(items, np.int64)
+    to_beat = np.zeros(items, np.int64) if to_beat is None else to_beat.copy()
     waiting = waiting.take(waiting.level > 0)
     while len(waiting.item):
         place = _place_in_item(waiting.item, -waiting.bound)
@@ -152,7 +157,7 @@ def best_columns(treap: Treap, item_terms: np.ndarray, item_sizes: np.ndarray, k
         found = found.join(halves.take(halves.level == 0))
         place = _place_in_item(found.item, found.start, -found.bound)
         last = place == k - 1
-        to_beat[found.item[last]] = found.bound[last]
+        to_beat[found.item[last]] = np.maximum(to_beat[found.item[last]], found.bound[last])
         found = found.take(place < k)
         waiting = waiting.take(waiting.bound >= to_beat[waiting.item])
     return found.item, found.start, found.bound
@@ -223,31 +228,35 @@ def _search_pass(texts: DataFrame, asked: pa.Table, folder: str, k: int) -> Data
     weight = np.array([math.floor(1000 * math.log((2 * total + 2) / (2 * n + 1))) for n in df.tolist()])
     result = T.StructType([T.StructField("item", T.IntegerType()), T.StructField("key", key_type)]).add("score", T.LongType())
 
-    def block(rows: pa.Table) -> pa.RecordBatch:
+    def block(rows: pa.Table, best: np.ndarray) -> pa.RecordBatch:
+        """Results of one block; ``best`` has the k best scores of each item in the task so far."""
         rows = rows.take(pc.sort_indices(rows, [("key", "ascending")], null_placement="at_start")).combine_chunks()
         size = pc.list_value_length(rows.column("term")).to_numpy().astype(np.int64)
         column = np.repeat(np.arange(len(size)), size)
         term, tf = (pc.list_flatten(rows.column(c)).to_numpy() for c in ("term", "tf"))
         m = 10 + 90 * rows.column("n").to_numpy() * total // length
         treap = Treap(term, column, weight[term] * (10**9 * tf // (1000 * tf + 8 * m[column])))
-        items, columns, scores = best_columns(treap, item_terms, item_sizes, k)
+        items, columns, scores = best_columns(treap, item_terms, item_sizes, k, best[:, 0])
+        new = np.zeros_like(best)
+        new[items, _place_in_item(items, -scores)] = scores
+        best[:] = np.sort(np.hstack([best, new]), axis=1)[:, k:]
         some = scores > 0
         keys = rows.column("key").take(pa.array(columns[some])).combine_chunks()
         return pa.record_batch([pa.array(items[some], pa.int32()), keys, pa.array(scores[some])], ["item", "key", "score"])
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, cells = [], 0
+        held, cells, best = [], 0, np.zeros((len(item_sizes), k), np.int64)
         for batch in batches:
             sizes = pc.list_value_length(batch.column("term")).to_numpy(zero_copy_only=False)
             for start, stop in row_blocks(sizes, BLOCK_CELLS):
                 more = int(sizes[start:stop].sum())
                 if held and cells + more > BLOCK_CELLS:
-                    yield block(pa.Table.from_batches(held))
+                    yield block(pa.Table.from_batches(held), best)
                     held, cells = [], 0
                 held.append(batch.slice(start, stop - start))
                 cells += more
         if cells:
-            yield block(pa.Table.from_batches(held))
+            yield block(pa.Table.from_batches(held), best)
 
     best = counted.where(F.size("term") > 0).mapInArrow(blocks, result)
     names = spark.createDataFrame(pa.table({"item": pa.array(np.arange(len(ids.dictionary)), pa.int32()), "name": ids.dictionary}))
