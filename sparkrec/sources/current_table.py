@@ -1,102 +1,80 @@
 """The current-ratings table, kept up to date by idempotent upserts from batches and streams.
 
-Pairs of user and movie are hashed into a fixed number of buckets.  A batch
-rewrites only the buckets it touches, into folders of its own:
-
-    <root>/<kind>/<batch folder>/bucket=<b>/   kind: events, current or movie_stats
-    <root>/_committed/<N>                      for every bucket, the batch folder that holds it after batch N
-
-``events`` keeps each distinct valid event once, ``current`` the latest rating
-per pair, ``movie_stats`` each bucket's ratings per movie.  Readers follow the
-newest committed file, which appears in one step, so they never see half a
-batch.  A batch that was committed is skipped when it comes again, and one
-that failed half-way starts over in new folders.  Folders that no committed
-file names any more can be removed by the owner of the storage.
+Pairs of user and movie are hashed into a fixed number of buckets:
+
+    <root>/buckets=<n>/events/bucket=<b>/batch=<v>/   the distinct valid events of every batch
+    <root>/buckets=<n>/current/bucket=<b>/            the latest rating per pair
+    <root>/buckets=<n>/movie_stats/bucket=<b>/        each bucket's current ratings per movie
+
+A batch first stores its events, then folds the stored events of the buckets it
+touches, and Spark replaces just those partitions.  Events of earlier batches are
+never rewritten, so a batch that failed at any point is mended by applying it
+again, and one applied twice changes nothing.  A reader should not span an upsert.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrec.sources.fs import list_names, publish_text, read_text
+from sparkrec.sources.fs import exists, list_names
 from sparkrec.sources.rating_log import EVENT_COLUMNS, PAIR_KEY, valid_events
 
 SCHEMAS = {
-    "events": "user_id bigint, movie_id bigint, rating double, ts bigint, received_at timestamp",
-    "current": "user_id bigint, movie_id bigint, rating double, ts bigint, received_at timestamp, n_events bigint",
-    "movie_stats": "movie_id bigint, n_ratings bigint, rating_sum double",
+    "events": "user_id bigint, movie_id bigint, rating double, ts bigint, received_at timestamp, bucket int, batch bigint",
+    "current": "user_id bigint, movie_id bigint, rating double, ts bigint, received_at timestamp, n_events bigint, bucket int",
+    "movie_stats": "movie_id bigint, n_ratings bigint, rating_sum double, bucket int",
 }
 
 
 class CurrentRatingsTable:
-    """The table under ``root``; ``buckets`` is fixed by the first batch, about one per GB of events expected."""
+    """The table under ``root``; ``buckets`` is fixed when it is first written, about one per GB of events expected."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
-        self.spark, self.root = spark, root
-        state = self._state()
-        self.buckets = state["buckets"] if state else buckets
-
-    def committed_versions(self) -> list[int]:
-        return sorted(int(name) for name in list_names(self.spark, f"{self.root}/_committed") if name.isdigit())
-
-    def _state(self) -> dict | None:
-        versions = self.committed_versions()
-        return json.loads(read_text(self.spark, f"{self.root}/_committed/{versions[-1]}")) if versions else None
-
-    def _folders(self) -> dict[str, str]:
-        state = self._state()
-        return state["folders"] if state else {}
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*PAIR_KEY), F.lit(self.buckets)).cast("int").alias("bucket")
-
-    def _read(self, kind: str, folders: dict[str, str]) -> DataFrame:
-        paths = [f"{self.root}/{kind}/{folder}/bucket={bucket}" for bucket, folder in folders.items()]
-        return self.spark.read.schema(SCHEMAS[kind]).parquet(*paths) if paths else self.spark.createDataFrame([], SCHEMAS[kind])
+        self.spark = spark
+        stored = [name for name in list_names(spark, root) if name.startswith("buckets=")]
+        self.buckets = int(stored[0].split("=")[1]) if stored else buckets
+        self.folder = f"{root}/buckets={self.buckets}"
 
     def current(self) -> DataFrame:
-        """user_id, movie_id, rating, ts, received_at and n_events after the last committed batch."""
-        return self._read("current", self._folders())
+        """user_id, movie_id, rating, ts, received_at and n_events after the last batch."""
+        return self._read("current").drop("bucket")
 
     def movie_stats(self) -> DataFrame:
         """movie_id, n_ratings and mean_rating over the current ratings."""
-        total = self._read("movie_stats", self._folders()).groupBy("movie_id").agg(
+        total = self._read("movie_stats").groupBy("movie_id").agg(
             F.sum("n_ratings").alias("n_ratings"), F.sum("rating_sum").alias("rating_sum")
         )
         return total.select("movie_id", "n_ratings", (F.col("rating_sum") / F.col("n_ratings")).alias("mean_rating"))
 
     def upsert(self, batch: DataFrame, version: int) -> None:
-        """Merge raw log rows as batch ``version``; batches come in ascending order."""
-        if version in self.committed_versions():
-            return
-        folders = self._folders()
-        fresh = valid_events(batch)
-        touched = [str(row.bucket) for row in fresh.select(self._bucket()).distinct().collect()]
+        """Merge raw log rows as batch ``version``; the same version may come again, with the same rows."""
+        fresh = valid_events(batch).withColumn("bucket", self._bucket()).repartition(self.buckets, "bucket")
+        self._replace("events", fresh.dropDuplicates(["bucket", *EVENT_COLUMNS]).withColumn("batch", F.lit(version)), ["bucket", "batch"])
+        events = self._read("events")
+        touched = [row.bucket for row in events.where(F.col("batch") == version).select("bucket").distinct().collect()]
         if touched:
-            known = self._read("events", {bucket: folders[bucket] for bucket in touched if bucket in folders})
-            folder = f"{version}-{uuid.uuid4().hex[:12]}"
-            self._write("events", folder, len(touched), known.unionByName(fresh).select("*", self._bucket()),
-                        lambda rows: rows.dropDuplicates(["bucket", *EVENT_COLUMNS]))
-            self._write("current", folder, len(touched), self._written("events", folder), latest_ratings)
-            self._write("movie_stats", folder, len(touched), self._written("current", folder), lambda rows: rows.groupBy(
-                "bucket", "movie_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("rating_sum")))
-            folders = folders | dict.fromkeys(touched, folder)
-        publish_text(self.spark, f"{self.root}/_committed/{version}", json.dumps({"buckets": self.buckets, "folders": folders}))
+            in_touched = F.col("bucket").isin(touched)
+            self._replace("current", latest_ratings(events.where(in_touched).repartition(len(touched), "bucket")))
+            self._replace("movie_stats", self._read("current").where(in_touched).groupBy("bucket", "movie_id").agg(
+                F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("rating_sum")).repartition(len(touched), "bucket"))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*PAIR_KEY), F.lit(self.buckets)).cast("int")
 
-    def _written(self, kind: str, folder: str) -> DataFrame:
-        return self.spark.read.schema(f"{SCHEMAS[kind]}, bucket int").parquet(f"{self.root}/{kind}/{folder}")
+    def _read(self, kind: str) -> DataFrame:
+        path = f"{self.folder}/{kind}"
+        if not exists(self.spark, path):
+            return self.spark.createDataFrame([], SCHEMAS[kind])
+        return self.spark.read.schema(SCHEMAS[kind]).parquet(path)
 
-    def _write(self, kind: str, folder: str, tasks: int, rows: DataFrame, fold) -> None:
-        """Fold rows bucket by bucket: dealing them by bucket first serves the fold and the files alike."""
-        fold(rows.repartition(tasks, "bucket")).write.partitionBy("bucket").parquet(f"{self.root}/{kind}/{folder}")
+    def _replace(self, kind: str, rows: DataFrame, partitions: tuple[str, ...] | list[str] = ("bucket",)) -> None:
+        """Write the rows in place of the partitions they belong to, and of no others."""
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(f"{self.folder}/{kind}")
 
 
 def latest_ratings(events: DataFrame) -> DataFrame:
-    """The latest of each pair's distinct events, with their number."""
-    return events.groupBy("bucket", *PAIR_KEY).agg(
+    """The latest event of each pair, with the number of its distinct events."""
+    return events.dropDuplicates(["bucket", *EVENT_COLUMNS]).groupBy("bucket", *PAIR_KEY).agg(
         F.max(F.struct("ts", "received_at", "rating")).alias("last"), F.count(F.lit(1)).alias("n_events")
     ).select("bucket", *PAIR_KEY, "last.rating", "last.ts", "last.received_at", "n_events")

@@ -3,8 +3,6 @@ HDFS or an object store alike."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -28,27 +26,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that appears under its name in one step, complete."""
-    unfinished = f"{path}.{uuid.uuid4().hex[:12]}.tmp"
-    fs, hpath = _fs_and_path(spark, unfinished)
-    stream = fs.create(hpath, False)
-    stream.write(bytearray(text.encode()))
-    stream.close()
-    if not fs.rename(hpath, _fs_and_path(spark, path)[1]):
-        raise OSError(f"could not publish {path}")
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small text file."""
-    fs, hpath = _fs_and_path(spark, path)
-    stream = fs.open(hpath)
-    try:
-        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))

@@ -2,8 +2,8 @@
 
 The stream reads the log with its declared schema and hands each micro-batch to
 the current-ratings table, which the batch job uses as well.  The streaming
-checkpoint records which input files a batch covered, and the table skips a
-batch it has committed, so nothing is lost or applied twice after a restart.
+checkpoint records which input files a batch covered, and the table may take a
+batch twice, so nothing is lost or counted double after a restart.
 """
 
 from __future__ import annotations

@@ -1,9 +1,11 @@
 """The streaming upsert survives restarts and replays and ends where the batch fold ends."""
 
+import glob
 import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -41,7 +43,8 @@ def test_stream_with_restart_matches_batch(spark):
         for f in _files(stage, i):
             shutil.copy(f, os.path.join(source, f"part{i}.parquet"))
     table = run_rating_stream(spark, source, root)
-    assert len(table.committed_versions()) == 4
+    batches = {name for bucket in glob.glob(f"{table.folder}/events/bucket=*") for name in os.listdir(bucket) if name.startswith("batch=")}
+    assert len(batches) == 4
     want = current_ratings(log)
     got = table.current()
     assert sorted(tuple(r) for r in got.select("user_id", "movie_id", "rating", "ts").collect()) == \
@@ -68,12 +71,43 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark):
     log = read_table(spark, data_dir("odd"), "movie_ratings")
     table = CurrentRatingsTable(spark, tempfile.mkdtemp(prefix="buckets-"))
     table.upsert(log, 0)
+    def files():
+        return set(glob.glob(f"{table.folder}/current/bucket=*/*.parquet"))
+
+    before = files()
     # Made-up later rating of one pair.
     newer = spark.createDataFrame([(1, 1, 4.5, 4_000_000_000, None)], log.schema)
     table.upsert(newer, 1)
-    folders = os.listdir(os.path.join(table.root, "current"))
-    written = {f.split("-")[0]: len([b for b in os.listdir(os.path.join(table.root, "current", f)) if b.startswith("bucket=")])
-               for f in folders}
-    assert written == {"0": 16, "1": 1}
+    assert len(before) == 16 and len(files() - before) == len(before - files()) == 1
     want = {tuple(r) for r in current_ratings(log.unionByName(newer)).collect()}
     assert {tuple(r) for r in table.current().drop("received_at").collect()} == want
+
+
+def test_a_batch_that_stopped_half_way_is_mended_by_its_replay(spark, monkeypatch):
+    log = read_table(spark, data_dir("odd"), "movie_ratings")
+    first, second = log.where("user_id % 2 = 0"), log.where("user_id % 2 = 1 or movie_id % 5 = 0")
+    root = tempfile.mkdtemp(prefix="half-way-")
+    table = CurrentRatingsTable(spark, root, buckets=4)
+    table.upsert(first, 0)
+    replace = table._replace
+
+    def stop_before_current(kind, *rest):
+        if kind == "current":
+            raise OSError("made-up failure")
+        replace(kind, *rest)
+
+    monkeypatch.setattr(table, "_replace", stop_before_current)
+    with pytest.raises(OSError):
+        table.upsert(second, 1)
+    again = CurrentRatingsTable(spark, root)
+    assert again.buckets == 4
+    again.upsert(second, 1)
+    want = {tuple(r) for r in current_ratings(log).collect()}
+    assert {tuple(r) for r in again.current().drop("received_at").collect()} == want
+
+
+def test_a_batch_without_valid_rows_leaves_an_empty_table(spark):
+    log = read_table(spark, data_dir("odd"), "movie_ratings")
+    table = CurrentRatingsTable(spark, tempfile.mkdtemp(prefix="empty-"))
+    table.upsert(log.where("false"), 0)
+    assert table.current().count() == 0 and table.movie_stats().count() == 0
