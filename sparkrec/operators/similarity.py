@@ -54,33 +54,20 @@ def chunked(ratings: DataFrame, user: str, item: str, chunk: int) -> DataFrame:
 
 
 def all_pair_moments(
-    ratings: DataFrame, user: str, item: str, value: str = "rating", chunk: int = DEFAULT_CHUNK,
-    per_pair: float | None = None,
+    ratings: DataFrame, user: str, item: str, value: str = "rating", chunk: int = DEFAULT_CHUNK
 ) -> DataFrame:
-    """a, b (a < b), n, sx, sy, sxx, syy, sxy for every pair of items with a shared rater.
-
-    With ``per_pair`` only a sample of the shared raters counts: about that many
-    for two items whose raters are independent, and all of them for rare items.
-    """
+    """a, b (a < b), n, sx, sy, sxx, syy, sxy for every pair of items with a shared rater."""
     rows = chunked(ratings.select(user, item, value), user, item, chunk)
-    extra = []
-    if per_pair is not None:
-        rows = rows.join(ratings.groupBy(item).agg(F.count(F.lit(1)).alias("n_item")), item)
-        users = ratings.select(F.count_distinct(user)).first()[0]
-        extra = ["n_item"]
     peers = F.sequence(F.lit(0), F.col("n_chunks") - 1)
     left = rows.select(
         user, F.col("chunk").alias("c_a"), F.explode(peers).alias("c_b"),
-        F.col(item).alias("a"), F.col(value).alias("x"), *[F.col(c).alias("n_a") for c in extra],
+        F.col(item).alias("a"), F.col(value).alias("x"),
     )
     right = rows.select(
         user, F.explode(peers).alias("c_a"), F.col("chunk").alias("c_b"),
-        F.col(item).alias("b"), F.col(value).alias("y"), *[F.col(c).alias("n_b") for c in extra],
+        F.col(item).alias("b"), F.col(value).alias("y"),
     )
     pairs = left.join(right, [user, "c_a", "c_b"]).where(F.col("a") < F.col("b"))
-    if per_pair is not None:
-        draw = F.pmod(F.xxhash64(user, "a", "b"), F.lit(1 << 30)) / F.lit(1 << 30)
-        pairs = pairs.where(draw * F.col("n_a") * F.col("n_b") < F.lit(per_pair * users))
     return pairs.groupBy("a", "b").agg(*moment_sums(F.col("x"), F.col("y")))
 
 
@@ -128,28 +115,38 @@ def exact_pair_moments(ratings: DataFrame, pairs: DataFrame, user: str, item: st
     return joined.groupBy("a", "b").agg(*moment_sums(x, y))
 
 
-def approx_pearson_neighbors(ratings: DataFrame, user: str, item: str, k: int, per_pair: float = 5.0,
-                             candidates: int = 30) -> DataFrame:
+def sampled_raters(ratings: DataFrame, sizes: DataFrame, user: str, item: str, raters: int) -> DataFrame:
+    """The ratings of about ``raters`` users per item, and every rating of items with no more.
+
+    One hash of the user decides for all items, so the samples of two items
+    hold the same users wherever they can.  ``sizes`` has the item and ``n``.
+    """
+    draw = F.pmod(F.xxhash64(user), F.lit(1 << 30)) / F.lit(1 << 30)
+    return ratings.join(sizes, item).where(draw * F.col("n") < raters).select(ratings.columns)
+
+
+def approx_pearson_neighbors(ratings: DataFrame, sizes: DataFrame, user: str, item: str, k: int, folder: str,
+                             raters: int = 2000, candidates: int = 20) -> DataFrame:
     """item, neighbor, rank, corr, n_common: approximate top-k by Pearson, exact values.
 
-    Correlations over a sample of each pair's shared raters (``per_pair``, see
-    ``all_pair_moments``) give every item its ``candidates`` best partners, which
-    are then scored exactly over all common raters.
+    ``sizes`` lists the items to compare, with their number of ratings ``n``.
+    Correlations over a sample of each item's raters give every item its
+    ``candidates`` best partners.  Pairs with an item that has more than
+    ``raters`` ratings are then scored again over all their common raters; the
+    sample held all of the others'.  ``folder`` takes the candidates and is shared.
     """
-    rough = all_pair_moments(ratings, user, item, per_pair=per_pair).withColumn("corr", pearson_from_sums()).where(
-        F.col("corr").isNotNull()
-    )
-    shortlist = top_k(mirrored(rough, ["corr"]), "item", "corr", "neighbor", candidates)
-    pairs = shortlist.select(
-        F.least("item", "neighbor").alias("a"), F.greatest("item", "neighbor").alias("b")
-    ).distinct()
-    sizes = ratings.groupBy(item).agg(F.count(F.lit(1)).alias("n"))
-    pairs = (
-        pairs.join(sizes.select(F.col(item).alias("a"), F.col("n").alias("n_a")), "a")
-        .join(sizes.select(F.col(item).alias("b"), F.col("n").alias("n_b")), "b")
-    )
-    exact = exact_pair_moments(ratings, pairs, user, item)
-    scored = exact.withColumn("corr", pearson_from_sums()).where(F.col("corr").isNotNull()).select(
-        "a", "b", "corr", F.col("n").cast("bigint").alias("n_common")
-    )
-    return top_k(mirrored(scored, ["corr", "n_common"]), "item", "corr", "neighbor", k)
+    rough = all_pair_moments(sampled_raters(ratings, sizes, user, item, raters), user, item)
+    scored = rough.withColumn("corr", pearson_from_sums()).where(F.col("corr").isNotNull()).withColumnRenamed("n", "n_common")
+    shortlist = top_k(mirrored(scored, ["corr", "n_common"]), "item", "corr", "neighbor", candidates)
+    shortlist.groupBy(F.least("item", "neighbor").alias("a"), F.greatest("item", "neighbor").alias("b")).agg(
+        F.first("corr").alias("corr"), F.first("n_common").alias("n_common")
+    ).join(sizes.select(F.col(item).alias("a"), F.col("n").alias("n_a")), "a").join(
+        sizes.select(F.col(item).alias("b"), F.col("n").alias("n_b")), "b"
+    ).write.parquet(folder)
+    pairs = ratings.sparkSession.read.parquet(folder)
+    whole = F.greatest("n_a", "n_b") <= raters
+    again = exact_pair_moments(ratings, pairs.where(~whole), user, item).withColumn("corr", pearson_from_sums())
+    exact = pairs.where(whole).select("a", "b", "corr", "n_common").unionByName(
+        again.where(F.col("corr").isNotNull()).select("a", "b", "corr", F.col("n").alias("n_common"))
+    ).withColumn("n_common", F.col("n_common").cast("bigint"))
+    return top_k(mirrored(exact, ["corr", "n_common"]), "item", "corr", "neighbor", k)
