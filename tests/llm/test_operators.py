@@ -110,14 +110,35 @@ def test_shards_are_balanced_and_positions_gapless(spark, odd_documents, folder)
 
 
 def test_a_new_shard_takes_slots_only_from_full_ones(spark):
-    slots = spark.range(400).selectExpr("cast(id AS int) AS virtual_slot", "100 + id % 7 AS bytes")
+    slots = spark.range(400).selectExpr("cast(id AS int) AS virtual_slot", "-1 AS cut", "100 + id % 7 AS bytes")
     old = sharding.edit_map(slots, 4).cache()
     new = sharding.edit_map(slots, 5, old)
-    moved = old.withColumnRenamed("shard", "before").join(new, "virtual_slot").where("shard != before").toPandas()
+    moved = old.select("virtual_slot", F.col("shard").alias("before")).join(new, "virtual_slot").where("shard != before").toPandas()
     loads = new.join(slots, "virtual_slot").groupBy("shard").agg(F.sum("bytes").alias("n")).toPandas().n
     assert len(loads) == 5 and loads.max() - loads.min() <= 220 and len(moved) <= 400 / 5 + 5 and (moved.shard == 4).mean() > 0.9
 
 
+def test_equal_texts_share_a_shard_until_they_outgrow_it(spark, folder):
+    # Made-up texts: 8,000 different ones, 120 copies of one (a quarter of a shard of 16) and 3,000 of another.
+    rows = spark.range(11_120).selectExpr(
+        "id AS doc_id", "if(id < 8000, concat('text ', 10000 + id), if(id < 8120, 'copied text', 'often copied'))  AS text"
+    )
+    few = sharding.shard_rows(rows, folder + "/16", maps=folder + "/maps").toPandas().set_index("doc_id").sort_index()
+    many = sharding.shard_rows(rows, folder + "/32", shards=32, maps=folder + "/maps").toPandas().set_index("doc_id").sort_index()
+    assert sorted(os.listdir(folder + "/maps")) == ["version=0", "version=1"]
+    assert (few.virtual_slot == many.virtual_slot).all()
+    for found, shards in ((few, 16), (many, 32)):
+        sizes = found.groupby("shard")["size"].sum()
+        assert len(sizes) == shards and sizes.max() < 1.1 * sizes.min()
+        assert found.loc[8000:8119].shard.nunique() == 1 < found.loc[8120:].shard.nunique()
+        assert all(sorted(g) == list(range(len(g))) for _, g in found.groupby("shard")["position"])
+    assert (few.shard == many.shard).mean() > 0.4
+
+
+def test_shards_of_an_empty_table(spark, no_documents, folder):
+    assert sharding.shard_rows(no_documents, folder).count() == 0
+
+
 @pytest.mark.parametrize("size", [1, 200_000])
 def test_top_products_match_all_products(spark, folder, monkeypatch, size):
     """Also for components around a million, whose products doubles cannot hold exactly."""
