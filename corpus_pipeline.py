@@ -4,6 +4,9 @@ Each stage takes (spark, docs, sf_dir) and returns what it keeps, with the
 columns of the documents table; the last returns pieces of training sequences.
 ``run`` writes every stage's result to the shared folder and reads it again, so
 a lost executor costs one stage at most.
+
+A stage judges every row by itself: rows that share a doc_id but not their text
+are different documents, and a null text is judged like an empty one.
 """
 
 from __future__ import annotations
@@ -16,41 +19,54 @@ from sparkrec.llm.queries import GOOD_QUALITY, is_held_out, table, tokenizer_fil
 from sparkrec.session import new_work_path
 
 
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number that only rows of equal doc_id and text share."""
+    return docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not among the rejected ones."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The documents whose row number is not among the rejected ones."""
+    return numbered(docs).join(rejected.select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told."""
+    """Drop documents in which no language can be told, such as null, empty and letterless texts; repeated rows share their fate."""
     nothing = F.lit(None).cast("string")
-    records = docs.select(
-        "doc_id", "text", nothing.alias("declared"), nothing.alias("suffix"), nothing.alias("domain"), F.col("source").alias("host")
+    records = numbered(docs).select(
+        ROW, "text", nothing.alias("declared"), nothing.alias("suffix"), nothing.alias("domain"), F.col("source").alias("host")
     )
-    found = language.identify(records, language.fit_trigrams(docs), new_work_path(spark, "languages"), ["doc_id"])
+    found = language.identify(records, language.fit_trigrams(docs), new_work_path(spark, "languages"), [ROW])
     return without(docs, found.where(F.col("lang") == language.UNKNOWN))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality model scores low."""
+    """Drop documents that the quality model scores low; repeated rows share their fate."""
     model = quality.fit(docs, table(spark, sf_dir, "labels"), "quality", ~is_held_out())
-    return without(docs, quality.score(docs, model).where(F.col("score") < GOOD_QUALITY))
+    return without(docs, quality.score(numbered(docs), model, key=ROW).where(F.col("score") < GOOD_QUALITY))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    copies = exact_duplicates.find_copies(docs, new_work_path(spark, "exact-duplicates"))
-    return without(docs, copies.where(~F.col("kept")))
+    """Keep one document of each group of equal texts, and a row stored several times once."""
+    copies = exact_duplicates.find_copies(numbered(docs), new_work_path(spark, "exact-duplicates"), key=ROW)
+    path = new_work_path(spark, "surplus-rows")
+    surplus = copies.groupBy(ROW).agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+    surplus.where(~F.col("kept") | (F.col("n") > 1)).write.parquet(path)
+    surplus = spark.read.parquet(path)
+    repeated = numbered(docs).join(surplus.where("kept"), ROW, "left_semi").dropDuplicates([ROW])
+    return without(docs, surplus).unionByName(repeated.select(docs.columns))
 
 
 def no_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates."""
-    classes = near_duplicates.find_near_duplicates(docs, new_work_path(spark, "near-duplicates"))
-    return without(docs, classes.where(F.col("doc_id") != F.col("class_id")))
+    """Keep one document of each class of near duplicates; texts under five words have none."""
+    classes = near_duplicates.find_near_duplicates(numbered(docs), new_work_path(spark, "near-duplicates"), key=ROW)
+    return without(docs, classes.where(F.col(ROW) != F.col("class_id")))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what is left into training sequences."""
+    """Pack what is left into training sequences; a null or empty text is one end token."""
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 

@@ -173,6 +173,28 @@ def test_every_stage_keeps_the_columns_and_drops_copies(spark):
     assert corpus_pipeline.run(spark, data("sf0.001")).where("length > 0").count() > 0
 
 
+def test_stages_judge_every_row_by_itself(spark):
+    documents = queries.table(spark, data("sf0.001"), "documents")
+    some = documents.where("length(text) > 200").orderBy("doc_id").limit(40)
+    # Made-up odd rows: no text, letterless text, a repeated key with another row's text, and every row twice.
+    odd = [documents.limit(1).withColumn("text", F.lit(t)).withColumn("doc_id", F.lit(i).cast("bigint")) for i, t in ((-1, None), (-2, ""), (-3, "12 34"))]
+    first, second = some.take(2)
+    clash = some.where(F.col("doc_id") == first.doc_id).withColumn("text", F.lit(second.text))
+    rows = some.unionByName(some).unionByName(clash)
+    for row in odd:
+        rows = rows.unionByName(row)
+    told = corpus_pipeline.known_language(spark, rows, data("sf0.001"))
+    assert told.where("doc_id < 0").count() == 0 and told.count() > 70
+    once = corpus_pipeline.distinct_texts(spark, rows, data("sf0.001")).toPandas()
+    assert once.text.fillna("").str.lower().is_unique
+    assert set(once.text.fillna("").str.lower()) == {(r.text or "").lower() for r in rows.select("text").collect()}
+    assert (once.text == first.text).sum() == 1
+    good = corpus_pipeline.good_quality(spark, rows, data("sf0.001"))
+    assert good.columns == documents.columns and good.exceptAll(rows).count() == 0
+    pieces = corpus_pipeline.packed(spark, rows, data("sf0.001"))
+    assert pieces.where("doc_id = -1").selectExpr("sum(length)").first()[0] == 1
+
+
 def test_digests_of_conversations(spark, folder):
     turns = spark.createDataFrame([(1, 0, "user", "q"), (1, 1, "assistant", "ä")], "conv_id bigint, turn int, role string, text string")
     row = chat_tree.conversation_digests(turns, tokenizer(BYTE_BPE), folder).first()
