@@ -31,6 +31,9 @@ TRAINING_TEXTS = 2_000
 BUCKETS = 1 << 16
 #: Neighbouring trigrams depend on each other: a text counts as this many at most.
 TRIGRAMS_COUNTED = 40
+#: A text is in none of the languages if its trigrams are less likely than a language's own by more than
+#: this many standard errors, in all of them.
+STRANGE = 14.0
 #: Records that the level above a host, domain or suffix weighs as much as.
 PRIOR_WEIGHT = 10.0
 LEVELS = ("suffix", "domain", "host")
@@ -58,9 +61,11 @@ def trigram_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
 class TrigramModel:
     languages: list[str]
     log_likelihood: np.ndarray  # buckets x languages
+    expected: np.ndarray  # mean log likelihood of a language's own trigrams
+    spread: np.ndarray  # and their standard deviation
 
     def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Tempered log likelihood of each text per language, and its number of trigrams."""
+        """Tempered log likelihood of each text per language, and its number of trigrams: 0 if no language is like it."""
         bucket, bounds = trigram_buckets(*flat_bytes(texts))
         n = np.diff(bounds)
         total = np.zeros((len(n), len(self.languages)))
@@ -68,7 +73,9 @@ class TrigramModel:
         if len(some):
             for k in range(len(self.languages)):
                 total[some, k] = np.add.reduceat(self.log_likelihood[bucket, k], bounds[some], dtype=np.float64)
-        return total * (np.minimum(n, TRIGRAMS_COUNTED) / np.maximum(n, 1))[:, None], n
+        counted, mean = np.minimum(n, TRIGRAMS_COUNTED)[:, None], total / np.maximum(n, 1)[:, None]
+        strange = (self.expected - mean) * np.sqrt(counted) > STRANGE * self.spread
+        return mean * counted, np.where(strange.all(axis=1), 0, n)
 
 
 def fit_trigrams(texts: DataFrame, language: str = "lang", text: str = "text", rows: int = TRAINING_TEXTS) -> TrigramModel:
@@ -99,7 +106,11 @@ def fit_trigrams(texts: DataFrame, language: str = "lang", text: str = "text", r
     counts = np.zeros((BUCKETS, len(languages)))
     at = np.searchsorted(languages, found.column("language").to_pylist()) if languages else []
     counts[found.column("bucket").to_numpy(), at] = found.column("n").to_numpy()
-    return TrigramModel(languages, np.log((counts + 0.5) / (counts.sum(0) + 0.5 * BUCKETS)).astype(np.float32))
+    likelihood = np.log((counts + 0.5) / (counts.sum(0) + 0.5 * BUCKETS))
+    share = counts / np.maximum(counts.sum(0), 1)
+    expected = (share * likelihood).sum(0)
+    spread = np.sqrt((share * (likelihood - expected) ** 2).sum(0))
+    return TrigramModel(languages, likelihood.astype(np.float32), expected, spread)
 
 
 def address_parts(url: Column) -> tuple[Column, Column, Column]:
@@ -150,8 +161,8 @@ def identify(records: DataFrame, model: TrigramModel, folder: str, keys: list[st
     """Language of every record: the keys, ``lang``, ``confidence`` and ``text_lang`` (from the text alone).
 
     ``records`` has text, declared, suffix, domain and host beside the keys; each
-    may be null.  ``lang`` is ``und`` where the text has no letters or no language
-    reaches ``min_confidence``.  Repeated rows are kept; further columns are left
+    may be null.  ``lang`` is ``und`` where the text has no letters, is unlike
+    every language of the model, or no language reaches ``min_confidence``.  Repeated rows are kept; further columns are left
     out.  ``folder`` takes the evidence of all records and must be shared.
     """
     languages = range(len(model.languages))

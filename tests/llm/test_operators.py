@@ -173,6 +173,19 @@ def test_every_stage_keeps_the_columns_and_drops_copies(spark):
     assert corpus_pipeline.run(spark, data("sf0.001")).where("length > 0").count() > 0
 
 
+def test_texts_in_a_language_never_learnt_are_unknown(spark, folder):
+    documents = queries.table(spark, data("sf0.01"), "documents").where("lang IS NOT NULL AND length(text) > 100")
+    learnt = documents.where("lang != 'de' AND crc32(cast(doc_id AS string)) % 2 = 0")
+    nothing = F.lit(None).cast("string")
+    records = documents.join(learnt.select("doc_id"), "doc_id", "left_anti").select(
+        "doc_id", F.col("lang").alias("truth"), "text", *[nothing.alias(c) for c in ("declared", "suffix", "domain", "host")]
+    )
+    rows = language.identify(records, language.fit_trigrams(learnt), folder, ["doc_id", "truth"]).toPandas()
+    new = rows.truth == "de"
+    assert new.sum() > 50 and (rows.lang[new] == "und").mean() > 0.9
+    assert (rows.lang[~new] == rows.truth[~new]).mean() > 0.97
+
+
 def test_stages_judge_every_row_by_itself(spark):
     documents = queries.table(spark, data("sf0.001"), "documents")
     some = documents.where("length(text) > 200").orderBy("doc_id").limit(40)
