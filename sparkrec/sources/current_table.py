@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkrec.session import task_count
 from sparkrec.sources.fs import exists, list_names
 from sparkrec.sources.rating_log import EVENT_COLUMNS, PAIR_KEY, valid_events
 
@@ -49,13 +50,14 @@ class CurrentRatingsTable:
 
     def upsert(self, batch: DataFrame, version: int) -> None:
         """Merge raw log rows as batch ``version``; the same version may come again, with the same rows."""
-        fresh = valid_events(batch).withColumn("bucket", self._bucket()).repartition(self.buckets, "bucket")
-        self._replace("events", fresh.dropDuplicates(["bucket", *EVENT_COLUMNS]).withColumn("batch", F.lit(version)), ["bucket", "batch"])
+        fresh = _dealt(valid_events(batch).withColumn("bucket", self._bucket()), self.buckets, task_count(batch))
+        self._replace("events", fresh.dropDuplicates(["bucket", "part", *EVENT_COLUMNS]).drop("part").withColumn("batch", F.lit(version)), ["bucket", "batch"])
         events = self._read("events")
         touched = [row.bucket for row in events.where(F.col("batch") == version).select("bucket").distinct().collect()]
         if touched:
             in_touched = F.col("bucket").isin(touched)
-            self._replace("current", latest_ratings(events.where(in_touched).repartition(len(touched), "bucket")))
+            stored = events.where(in_touched)
+            self._replace("current", latest_ratings(_dealt(stored, len(touched), task_count(stored))))
             self._replace("movie_stats", self._read("current").where(in_touched).groupBy("bucket", "movie_id").agg(
                 F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("rating_sum")).repartition(len(touched), "bucket"))
 
@@ -73,8 +75,14 @@ class CurrentRatingsTable:
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(f"{self.folder}/{kind}")
 
 
+def _dealt(events: DataFrame, buckets: int, tasks: int) -> DataFrame:
+    """The events of each bucket dealt by pair into as many parts (``part``) as about ``tasks`` tasks in all need."""
+    parts = -(-tasks // buckets)
+    return events.withColumn("part", F.pmod(F.hash(*PAIR_KEY), F.lit(parts))).repartition(buckets * parts, "bucket", "part")
+
+
 def latest_ratings(events: DataFrame) -> DataFrame:
     """The latest event of each pair, with the number of its distinct events."""
-    return events.dropDuplicates(["bucket", *EVENT_COLUMNS]).groupBy("bucket", *PAIR_KEY).agg(
+    return events.dropDuplicates(["bucket", "part", *EVENT_COLUMNS]).groupBy("bucket", "part", *PAIR_KEY).agg(
         F.max(F.struct("ts", "received_at", "rating")).alias("last"), F.count(F.lit(1)).alias("n_events")
     ).select("bucket", *PAIR_KEY, "last.rating", "last.ts", "last.received_at", "n_events")

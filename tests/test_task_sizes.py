@@ -30,3 +30,13 @@ def test_current_ratings_are_grouped_in_parts_of_bounded_size(spark, monkeypatch
     found = current_ratings(_log(spark, 20_000))
     assert found.count() == 20_000
     assert _largest(found, F.spark_partition_id()) <= 2000
+
+
+def test_a_bucket_of_the_current_table_is_grouped_by_several_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(session, "TASK_ROWS", 1000)
+    table = CurrentRatingsTable(spark, str(tmp_path / "table"), buckets=2)
+    table.upsert(_log(spark, 20_000), version=0)
+    table.upsert(_log(spark, 20_000).withColumn("rating", F.lit(4.0)), version=1)
+    found = table.current()
+    assert found.count() == 20_000 and found.where("rating = 4 AND n_events = 2").count() == 20_000
+    assert _largest(found, F.input_file_name()) <= 5000
