@@ -49,14 +49,16 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts, and a row stored several times once."""
-    copies = exact_duplicates.find_copies(numbered(docs), new_work_path(spark, "exact-duplicates"), key=ROW)
+    """Keep the document with the largest doc_id of each group of equal texts, and a row stored several times once."""
+    place = F.coalesce("doc_id", F.lit(-1)).cast("decimal(19,0)") * F.lit(1 << 62).cast("decimal(19,0)")
+    rows = docs.withColumn(ROW, (place + F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2)).cast("decimal(38,0)"))
+    copies = exact_duplicates.find_copies(rows, new_work_path(spark, "exact-duplicates"), key=ROW)
     path = new_work_path(spark, "surplus-rows")
     surplus = copies.groupBy(ROW).agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
     surplus.where(~F.col("kept") | (F.col("n") > 1)).write.parquet(path)
     surplus = spark.read.parquet(path)
-    repeated = numbered(docs).join(surplus.where("kept"), ROW, "left_semi").dropDuplicates([ROW])
-    return without(docs, surplus).unionByName(repeated.select(docs.columns))
+    repeated = rows.join(surplus.where("kept"), ROW, "left_semi").dropDuplicates([ROW])
+    return rows.join(surplus.select(ROW), ROW, "left_anti").unionByName(repeated).select(docs.columns)
 
 
 def no_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -61,8 +61,8 @@ def trigram_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
 class TrigramModel:
     languages: list[str]
     log_likelihood: np.ndarray  # buckets x languages
-    expected: np.ndarray  # mean log likelihood of a language's own trigrams
-    spread: np.ndarray  # and their standard deviation
+    expected: np.ndarray | float = -np.inf  # mean log likelihood of a language's own trigrams; without it no text is unlike the language
+    spread: np.ndarray | float = 1.0  # and their standard deviation
 
     def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Tempered log likelihood of each text per language, and its number of trigrams: 0 if no language is like it."""
@@ -74,7 +74,7 @@ class TrigramModel:
             for k in range(len(self.languages)):
                 total[some, k] = np.add.reduceat(self.log_likelihood[bucket, k], bounds[some], dtype=np.float64)
         counted, mean = np.minimum(n, TRIGRAMS_COUNTED)[:, None], total / np.maximum(n, 1)[:, None]
-        strange = (self.expected - mean) * np.sqrt(counted) > STRANGE * self.spread
+        strange = (self.expected - mean) * np.sqrt(np.maximum(counted, 1)) > STRANGE * self.spread
         return mean * counted, np.where(strange.all(axis=1), 0, n)
 
 
