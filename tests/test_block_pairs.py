@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from sparkrec.operators import factorization, top_items
+from sparkrec.operators import content, factorization, top_items
 
 
 def test_top_items_of_all_blocks_without_rated_ones(spark, monkeypatch):
@@ -34,7 +34,21 @@ def test_top_items_of_all_blocks_without_rated_ones(spark, monkeypatch):
 
 
 def test_a_user_with_few_items_left_gets_those():
-    lists = top_items.TopLists(np.array([9]), np.ones((1, 2), np.float32), np.array([0, 0]), np.array([1, 2]),
-                               np.zeros((1, 3), np.int64), np.full((1, 3), -np.inf))
+    lists = top_items.TopLists(np.array([9]), np.zeros((1, 3), np.int64), np.full((1, 3), -np.inf),
+                               np.ones((1, 2), np.float32), np.array([0, 0]), np.array([1, 2]))
     found = top_items.score_items(lists, np.array([1, 2, 3]), np.ones((3, 2), np.float32)).table()
-    assert found == pa.table({"user": [9], "item": [3], "score": [2.0]})
+    assert found == pa.table({"id": [9], "item": [3], "score": [2.0]})
+
+
+def test_nearest_movies_by_blocks_equal_those_by_tokens(spark, monkeypatch):
+    monkeypatch.setattr(content, "BLOCK_SEEDS", 9)
+    monkeypatch.setattr(content, "BLOCK_MOVIES", 25)
+    rng = np.random.default_rng(3)
+    has = {(m, "genre", f"g{t}") for m in range(70) for t in rng.integers(0, 6, 2)} | {(m, "actor", f"a{t}") for m in range(70) for t in rng.integers(0, 40, 3)}
+    tokens = spark.createDataFrame(sorted(has), "movie_id bigint, field string, token string")
+    movies = spark.range(72).withColumnRenamed("id", "movie_id")  # the last two have no feature
+    sizes = content.feature_sizes(tokens, movies)
+    plain = content.nearest_by_features(tokens, sizes, movies, 4, pair_budget=10**9)
+    blocks = content.nearest_by_features(tokens, sizes, movies, 4, pair_budget=0)
+    assert "CartesianProduct" in blocks._jdf.queryExecution().toString()
+    assert sorted(blocks.collect()) == sorted(plain.collect()) and blocks.count() == 72 * 4
