@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from sparkrec.operators import content, factorization, top_items
+from sparkrec.operators import collaborative, content, factorization, top_items
 
 
 def test_top_items_of_all_blocks_without_rated_ones(spark, monkeypatch):
@@ -52,3 +52,22 @@ def test_nearest_movies_by_blocks_equal_those_by_tokens(spark, monkeypatch):
     blocks = content.nearest_by_features(tokens, sizes, movies, 4, pair_budget=0)
     assert "CartesianProduct" in blocks._jdf.queryExecution().toString()
     assert sorted(blocks.collect()) == sorted(plain.collect()) and blocks.count() == 72 * 4
+
+
+def test_user_neighbors_of_many_blocks_without_copying_them(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = [(f"u{u:02}", f"j{j}", float(rng.integers(-3, 4))) for u in range(60) for j in range(8) if rng.random() < 0.7]
+    values = spark.createDataFrame(rows, "user string, item string, value double")
+    test, train = values.where("user < 'u20'"), values.where("user >= 'u20'")
+
+    def found(measure):
+        return collaborative.user_neighbors(test, train, "user", "item", measure, 5)
+
+    once = {measure: sorted(found(measure).collect()) for measure in ("cosine", "pearson")}
+    monkeypatch.setattr(collaborative, "TEST_CELLS", 40)
+    monkeypatch.setattr(collaborative, "TRAIN_CELLS", 60)
+    for measure, expected in once.items():
+        got = sorted(found(measure).collect())
+        assert [r[:3] for r in got] == [r[:3] for r in expected]
+        assert np.allclose([r.similarity for r in got], [r.similarity for r in expected])
+    assert "CartesianProduct" in found("cosine")._jdf.queryExecution().toString()
