@@ -34,7 +34,7 @@ FILTER_BITS = 26
 #: Parts in which the phrases of a language are ranked first.
 LANGUAGE_PARTS = 64
 #: Codes that a task gathers before it counts them.
-GATHERED = 4_000_000
+GATHERED = 2_000_000
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 CUT = np.array([b in PIECE_ENDS for b in range(256)])
