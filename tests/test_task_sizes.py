@@ -1,8 +1,11 @@
 """Grouped parts grow in number with the input, not in size."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from sparkrec import session
+from sparkrec.operators.grid_factors import fit_nonnegative
 from sparkrec.operators.reshape import joke_cells
 from sparkrec.sources.current_table import CurrentRatingsTable
 from sparkrec.sources.rating_log import current_ratings
@@ -40,3 +43,14 @@ def test_a_bucket_of_the_current_table_is_grouped_by_several_tasks(spark, monkey
     found = table.current()
     assert found.count() == 20_000 and found.where("rating = 4 AND n_events = 2").count() == 20_000
     assert _largest(found, F.input_file_name()) <= 5000
+
+
+def test_a_fit_keeps_only_the_tables_of_its_last_pass(spark):
+    def tables() -> set[str]:
+        return {name for name in os.listdir(session.shared_dir(spark).removeprefix("file:")) if name.startswith(("block-factors", "item-factors"))}
+
+    before = tables()
+    ratings = spark.range(60).selectExpr("id % 12 AS user_id", "id DIV 12 AS movie_id", "1.0D + id % 5 AS rating")
+    fitted = fit_nonnegative(ratings, "user_id", "movie_id", rank=2, passes=4, cell=30)
+    assert len(tables() - before) == 2
+    assert fitted.users.count() == 12 and fitted.items.count() == 5
