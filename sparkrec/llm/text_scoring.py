@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from sparkrec.llm.chunk_encoder import ragged_take
 from sparkrec.llm.text_arrays import LOWER_BYTES, Words, flat_bytes, text_blocks
+from sparkrec.session import write_table
 
 #: Bytes of context; a run of one more byte must fit 63 bits.
 ORDER = 5
@@ -96,6 +97,8 @@ def _asked(key: tuple, rows: pa.Table) -> pa.Table:
                 into.append(_counts(values[use]))
                 unseen = _counts(values[~use])[0]
                 into.append((unseen, np.zeros(len(unseen), np.int64)))
+                if sum(len(codes) for codes, _ in into[1:]) > len(into[0][0]):  # hold few codes more than once
+                    into[:] = [_sum_counts(into)]
     tables = []
     for is_word, parts in enumerate(found):
         codes, n = _sum_counts(parts)
@@ -119,7 +122,7 @@ def price_runs(runs: DataFrame, folder: str) -> DataFrame:
     spark = runs.sparkSession
 
     def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(os.path.join(folder, name))
+        write_table(table, os.path.join(folder, name))
         return spark.read.parquet(os.path.join(folder, name))
 
     level = runs.where("n > 0")
@@ -203,9 +206,9 @@ def score_texts(documents: DataFrame, learn: Column, folder: str, keep: Sequence
         F.pmod(F.xxhash64(*keep, text), F.lit(blocks)).cast("int").alias("block"),
         F.struct(*keep).alias("kept"), body.alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"),
     )
-    texts.select("block", "text", "learn").groupBy("block").applyInArrow(_asked, ASKED).write.parquet(os.path.join(folder, "asked"))
+    write_table(texts.select("block", "text", "learn").groupBy("block").applyInArrow(_asked, ASKED), os.path.join(folder, "asked"))
     asked = spark.read.parquet(os.path.join(folder, "asked"))
-    asked.groupBy("is_word", "code").agg(F.sum("n").alias("n")).write.parquet(os.path.join(folder, "counts"))
+    write_table(asked.groupBy("is_word", "code").agg(F.sum("n").alias("n")), os.path.join(folder, "counts"))
     counts = spark.read.parquet(os.path.join(folder, "counts"))
     words = counts.where("is_word").select("code", "n")
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()

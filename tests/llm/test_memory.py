@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sparkrec.llm import collocations
+from sparkrec.llm import collocations, text_scoring
 from sparkrec.llm.text_arrays import text_blocks
 
 
@@ -34,3 +34,8 @@ def test_phrases_of_a_batch(texts):
             collocations.Phrases(part)
 
     assert _peak(read) < 100
+
+
+def test_runs_of_a_block(texts):
+    rows = pa.table({"text": pa.concat_arrays([texts, texts]), "learn": np.ones(2 * len(texts), bool)})
+    assert _peak(lambda: text_scoring._asked((pa.scalar(0),), rows)) < 200
